@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, stream sinks and model artifacts live below it,
-    so they survive the loss of any executor.  Raises when it is unset:
-    a job must not fall back to a machine-local folder.
+    so they survive the loss of any executor.  On a cluster the setting
+    must be present.  Only in local mode, where the one machine's disk is
+    the shared storage, is a fresh temporary folder named when it is unset.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        jsc_dir = spark.sparkContext.getCheckpointDir()
-        root = jsc_dir
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; name a folder on shared storage for checkpoints and artifacts"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; name a folder on shared storage for checkpoints and artifacts"
+            )
+        root = tempfile.mkdtemp(prefix="spendwise-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
