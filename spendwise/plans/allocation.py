@@ -13,6 +13,7 @@ from spendwise.operators import allocation, calendar, cleaning, encoding, valida
 from spendwise.plans import cleaning as cleaning_sql
 from spendwise.plans.cleaning import clean_lines
 from spendwise.functions import text
+from spendwise.session import materialize
 from spendwise.sources import tables
 
 
@@ -34,7 +35,7 @@ def allocate_spend_whole_days(spark: SparkSession, base: str) -> DataFrame:
 
 def attach_daily_spend(spark: SparkSession, base: str) -> DataFrame:
     """Every cleaned line with its sub-category's daily spend for the month."""
-    clean = clean_lines(spark, base)
+    clean = materialize(clean_lines(spark, base))
     alloc = allocation.allocate_spend(clean, tables.read_monthly_spend(spark, base))
     return allocation.attach_daily_spend(clean, alloc).select(
         "order_ts", "Year", "Month", "product_analytic_sub_category", "gmv",

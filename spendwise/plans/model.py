@@ -19,7 +19,7 @@ from spendwise import config
 from spendwise.operators import encoding, features, model
 from spendwise.operators.model import ForestParams
 from spendwise.plans.cleaning import clean_lines
-from spendwise.session import checkpoint_root, new_run_folder
+from spendwise.session import checkpoint_root, materialize, new_run_folder
 from spendwise.sources import artifacts, tables
 from spendwise.sources.artifacts import GmvModel
 
@@ -29,7 +29,7 @@ MULTIPLIERS: tuple[float, ...] = (0.0, 0.5, 1.0, 1.5, 2.0)
 
 def prepare_training_features(spark: SparkSession, base: str) -> DataFrame:
     """Ten features and the GMV label for every cleaned line, nulls kept."""
-    clean = clean_lines(spark, base)
+    clean = materialize(clean_lines(spark, base))
     return features.training_features(
         clean, tables.read_monthly_spend(spark, base), tables.read_special_days(spark, base)
     )
@@ -75,7 +75,7 @@ def artifact_folder(spark: SparkSession, base: str, params: ForestParams = DEFAU
 
 def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParams = DEFAULT_PARAMS) -> GmvModel:
     """Fit encodings and forest on ``base`` and write every artifact to ``path``."""
-    clean = clean_lines(spark, base)
+    clean = materialize(clean_lines(spark, base))
     encoding.vertical_frequency(clean).write.mode("overwrite").parquet(f"{path}/vertical_frequency")
     encoding.encoding_levels(clean).write.mode("overwrite").parquet(f"{path}/levels")
     frequency = spark.read.parquet(f"{path}/vertical_frequency")

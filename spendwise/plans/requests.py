@@ -11,7 +11,7 @@ from spendwise.operators import allocation, calendar, encoding, features, valida
 from spendwise.plans import cleaning as cleaning_sql
 from spendwise.plans.allocation import ALLOCATE_SPEND_SQL, VERTICAL_FREQUENCY_SQL
 from spendwise.plans.cleaning import clean_lines
-from spendwise.session import broadcast_if_small
+from spendwise.session import materialize
 from spendwise.sources import tables
 
 
@@ -36,7 +36,7 @@ def quarantine_requests(spark: SparkSession, base: str, output: str) -> DataFram
 
 def unseen_request_levels(spark: SparkSession, base: str) -> DataFrame:
     """Request values of vertical, payment type and sub-category the encodings never saw."""
-    clean = clean_lines(spark, base)
+    clean = materialize(clean_lines(spark, base))
     seen_verticals = encoding.vertical_frequency(clean).select(
         F.lit("product_analytic_vertical").alias("field"), F.col("product_analytic_vertical").alias("value")
     )

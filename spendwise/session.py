@@ -49,3 +49,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a job reads the same expensive intermediate (the cleaned
+    order lines, after their de-duplication shuffle) several times: the
+    shuffle runs once, and the lineage is cut, so a lost executor does
+    not force the cleaning to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
