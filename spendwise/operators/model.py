@@ -28,13 +28,15 @@ class ForestParams:
 
     Every feature is considered at every split, as in an unrestricted
     regression forest; 64 bins resolve the few dozen distinct daily spend
-    values.  The forest lives on the driver, so depth bounds its size.
+    values.  A leaf needs at least 50 training rows: single-row leaves
+    chase the rare very large lines and predict held-out rows worse.  The
+    forest lives on the driver, so depth and leaf size bound its size.
     """
 
     num_trees: int = 100
     max_depth: int = 10
     max_bins: int = 64
-    min_instances_per_node: int = 1
+    min_instances_per_node: int = 50
     seed: int = config.SEED
     fit_partitions: int | None = None
 

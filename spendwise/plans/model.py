@@ -1,11 +1,12 @@
 """Training, evaluation and scoring jobs for the GMV forest.
 
 Training writes its artifacts (forest, encodings, the rows it used with
-their held-out flag, and a summary) to a folder below the checkpoint
-root.  The folder is keyed by the input location and the forest settings,
-so evaluation and scoring jobs reuse a complete folder instead of
-fitting again; the written training rows also cut the lineage of the
-cleaning stages, so the forest's repeated passes read a plain table.
+their held-out flag, and a summary) to a new folder below the checkpoint
+root and, once complete, registers it under the input location and the
+forest settings.  Evaluation and scoring jobs reuse the latest registered
+fit instead of fitting again.  The written training rows also cut the
+lineage of the cleaning stages, so the forest's repeated passes read a
+plain table.
 """
 
 from __future__ import annotations
@@ -27,11 +28,33 @@ DEFAULT_PARAMS = ForestParams()
 MULTIPLIERS: tuple[float, ...] = (0.0, 0.5, 1.0, 1.5, 2.0)
 
 
-def prepare_training_features(spark: SparkSession, base: str) -> DataFrame:
-    """Ten features and the GMV label for every cleaned line, nulls kept."""
+def fit_encodings(spark: SparkSession, clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, list[str], list[str]]:
+    """Fit the vertical frequency table and indicator levels, write them to ``folder`` and read them back."""
+    encoding.vertical_frequency(clean).write.mode("errorifexists").parquet(f"{folder}/vertical_frequency")
+    encoding.encoding_levels(clean).write.mode("errorifexists").parquet(f"{folder}/levels")
+    frequency = spark.read.parquet(f"{folder}/vertical_frequency")
+    levels = spark.read.parquet(f"{folder}/levels")
+    payment, subcategory = artifacts.levels_by_column(levels)
+    return frequency, levels, payment, subcategory
+
+
+def prepare_training_features(spark: SparkSession, base: str, encodings: str | None = None) -> DataFrame:
+    """Ten features and the GMV label for every cleaned line, nulls kept.
+
+    The fitted encodings (vertical frequencies and both level lists) are
+    kept in ``encodings`` (by default a new folder below the checkpoint
+    root) so that scoring can use them.
+    """
     clean = materialize(clean_lines(spark, base))
+    encodings = encodings or new_run_folder(spark, "encodings")
+    frequency, _, payment, subcategory = fit_encodings(spark, clean, encodings)
     return features.training_features(
-        clean, tables.read_monthly_spend(spark, base), tables.read_special_days(spark, base)
+        clean,
+        tables.read_monthly_spend(spark, base),
+        tables.read_special_days(spark, base),
+        frequency=artifacts.broadcast_if_small(frequency, artifacts.MAX_BROADCAST_VERTICALS),
+        payment_levels=payment,
+        subcategory_levels=subcategory,
     )
 
 
@@ -67,20 +90,20 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     return split_rows(prepare_training_features(spark, base))
 
 
-def artifact_folder(spark: SparkSession, base: str, params: ForestParams = DEFAULT_PARAMS) -> str:
-    """Folder of the model trained on ``base`` with ``params``."""
+def model_key(base: str, params: ForestParams = DEFAULT_PARAMS) -> str:
+    """Registry key of the model trained on ``base`` with ``params``."""
     digest = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/gmv_model/{digest}-{params.key()}"
+    return f"{digest}-{params.key()}"
+
+
+def registry_path(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/gmv_model/registry"
 
 
 def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParams = DEFAULT_PARAMS) -> GmvModel:
     """Fit encodings and forest on ``base`` and write every artifact to ``path``."""
     clean = materialize(clean_lines(spark, base))
-    encoding.vertical_frequency(clean).write.mode("overwrite").parquet(f"{path}/vertical_frequency")
-    encoding.encoding_levels(clean).write.mode("overwrite").parquet(f"{path}/levels")
-    frequency = spark.read.parquet(f"{path}/vertical_frequency")
-    levels = spark.read.parquet(f"{path}/levels")
-    payment, subcategory = artifacts.levels_by_column(levels)
+    frequency, levels, payment, subcategory = fit_encodings(spark, clean, path)
     feats = features.training_features(
         clean,
         tables.read_monthly_spend(spark, base),
@@ -90,13 +113,13 @@ def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParam
         subcategory_levels=subcategory,
     )
     total = feats.agg(F.count(F.lit(1)).alias("lines_total"))
-    total.write.mode("overwrite").parquet(f"{path}/line_count")
-    split_rows(feats, params.seed).write.mode("overwrite").parquet(f"{path}/training_rows")
+    total.write.mode("errorifexists").parquet(f"{path}/line_count")
+    split_rows(feats, params.seed).write.mode("errorifexists").parquet(f"{path}/training_rows")
 
     rows = artifacts.read_training_rows(spark, path)
     forest = model.fit_forest(rows.where(~F.col("held_out")), params)
     result = GmvModel(forest, frequency, levels, payment, subcategory, path)
-    forest.write().overwrite().save(f"{path}/forest")
+    forest.write().save(f"{path}/forest")
 
     train = rows.where(~F.col("held_out"))
     train_mean = train.select(F.avg(config.LABEL)).scalar()
@@ -127,12 +150,17 @@ def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParam
 def ensure_model(
     spark: SparkSession, base: str, params: ForestParams = DEFAULT_PARAMS, retrain: bool = False
 ) -> GmvModel:
-    """The model trained on ``base``: loaded when a complete folder exists, else fitted."""
-    path = artifact_folder(spark, base, params)
-    if retrain:
-        path = new_run_folder(spark, "gmv_model")
-    if retrain or not artifacts.is_complete(spark, path):
+    """The model trained on ``base``: the latest registered fit, or a new one.
+
+    Every fit writes to a new folder and is registered only once all its
+    artifacts are written, so an interrupted fit is never picked up.
+    """
+    key = model_key(base, params)
+    path = None if retrain else artifacts.latest_registered(spark, registry_path(spark), key)
+    if path is None:
+        path = new_run_folder(spark, f"gmv_model/{key}")
         fit_gmv_model(spark, base, path, params)
+        artifacts.register(spark, registry_path(spark), key, path)
     return artifacts.load_model(spark, path)
 
 

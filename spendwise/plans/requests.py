@@ -11,7 +11,7 @@ from spendwise.operators import allocation, calendar, encoding, features, valida
 from spendwise.plans import cleaning as cleaning_sql
 from spendwise.plans.allocation import ALLOCATE_SPEND_SQL, VERTICAL_FREQUENCY_SQL
 from spendwise.plans.cleaning import clean_lines
-from spendwise.session import materialize
+from spendwise.session import materialize, new_run_folder
 from spendwise.sources import tables
 
 
@@ -21,17 +21,17 @@ def prepare_request_features(spark: SparkSession, base: str) -> DataFrame:
     return features.request_features(tables.read_score_requests(spark, base), frequency)
 
 
-def validate_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Every request with the scoring-form rules it breaks."""
-    checked = validation.validate_requests(tables.read_score_requests(spark, base))
-    return checked.select("request_id", "received_at", "violations", "is_valid")
+def validate_requests(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Every request with the scoring-form rules it breaks.
 
-
-def quarantine_requests(spark: SparkSession, base: str, output: str) -> DataFrame:
-    """Append invalid requests, with their violations, to the table at ``output``."""
+    Invalid requests, with all their fields and violations, are also
+    appended to the quarantine table at ``quarantine`` (by default a new
+    folder below the checkpoint root).
+    """
     checked = validation.validate_requests(tables.read_score_requests(spark, base))
-    checked.where(~F.col("is_valid")).drop("is_valid").write.mode("append").parquet(output)
-    return spark.read.parquet(output)
+    quarantine = quarantine or new_run_folder(spark, "request_quarantine")
+    checked.where(~F.col("is_valid")).drop("is_valid").write.mode("append").parquet(quarantine)
+    return checked.select("request_id", "received_at", "violations", "is_valid")
 
 
 def unseen_request_levels(spark: SparkSession, base: str) -> DataFrame:

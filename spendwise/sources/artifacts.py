@@ -56,13 +56,13 @@ def levels_by_column(levels: DataFrame) -> tuple[list[str], list[str]]:
 
 
 def save_model(model: GmvModel, path: str) -> None:
-    model.forest.write().overwrite().save(f"{path}/forest")
-    model.frequency.write.mode("overwrite").parquet(f"{path}/vertical_frequency")
-    model.levels.write.mode("overwrite").parquet(f"{path}/levels")
+    model.forest.write().save(f"{path}/forest")
+    model.frequency.write.mode("errorifexists").parquet(f"{path}/vertical_frequency")
+    model.levels.write.mode("errorifexists").parquet(f"{path}/levels")
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
-    summary.coalesce(1).write.mode("overwrite").parquet(f"{path}/summary")
+    summary.coalesce(1).write.mode("errorifexists").parquet(f"{path}/summary")
 
 
 def load_model(spark: SparkSession, path: str) -> GmvModel:
@@ -73,12 +73,22 @@ def load_model(spark: SparkSession, path: str) -> GmvModel:
     return GmvModel(forest, frequency, levels, payment, subcategory, path)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
+def register(spark: SparkSession, registry: str, key: str, path: str) -> None:
+    """Record a complete artifact folder in the append-only registry table."""
+    row = spark.createDataFrame([(key, path)], "key string, path string").withColumn(
+        "created_at", F.current_timestamp()
+    )
+    row.write.mode("append").parquet(registry)
+
+
+def latest_registered(spark: SparkSession, registry: str, key: str) -> str | None:
+    """The newest complete artifact folder registered under ``key``, if any."""
     try:
-        spark.read.parquet(f"{path}/summary").schema
-        return True
+        rows = spark.read.parquet(registry)
     except AnalysisException:
-        return False
+        return None
+    latest = rows.where(F.col("key") == key).orderBy(F.col("created_at").desc()).select("path").first()
+    return latest["path"] if latest else None
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
