@@ -29,11 +29,18 @@ def validate_requests(spark: SparkSession, base: str, quarantine: str | None = N
     folder below the checkpoint root).
     """
     checked = validation.validate_requests(tables.read_score_requests(spark, base))
-    quarantine = quarantine or new_run_folder(spark, "request_quarantine")
-    checked.where(~F.col("is_valid")).drop("is_valid").write.mode("append").parquet(quarantine)
+    quarantine_requests(spark, base, quarantine)
     return checked.select("request_id", "received_at", "violations", "is_valid")
 
 
+def quarantine_requests(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Append invalid requests, with their violations, to the table at ``output`` and return it."""
+    output = output or new_run_folder(spark, "request_quarantine")
+    checked = validation.validate_requests(tables.read_score_requests(spark, base))
+    checked.where(~F.col("is_valid")).drop("is_valid").write.mode("append").parquet(output)
+    return spark.read.parquet(output)
+
+
 def unseen_request_levels(spark: SparkSession, base: str) -> DataFrame:
     """Request values of vertical, payment type and sub-category the encodings never saw."""
     clean = materialize(clean_lines(spark, base))
@@ -121,9 +128,7 @@ SELECT r.request_id, r.received_at, r.Month, r.sla, r.product_mrp, r.product_pro
 FROM score_requests r LEFT JOIN ({VERTICAL_FREQUENCY_SQL}) f ON f.product_analytic_vertical = r.product_analytic_vertical
 """
 
-VALIDATE_REQUESTS_SQL = """
-SELECT request_id, received_at, v AS violations, len(v) = 0 AS is_valid FROM (
-  SELECT request_id, received_at, list_filter([
+REQUEST_VIOLATIONS_SQL_EXPR = """list_filter([
     CASE WHEN order_date BETWEEN DATE '2015-07-01' AND DATE '2016-06-30' THEN NULL ELSE 'order_date' END,
     CASE WHEN Month BETWEEN 1 AND 12 THEN NULL ELSE 'Month' END,
     CASE WHEN sla >= 1 THEN NULL ELSE 'sla' END,
@@ -134,8 +139,20 @@ SELECT request_id, received_at, v AS violations, len(v) = 0 AS is_valid FROM (
     CASE WHEN product_analytic_sub_category IN ('CameraAccessory', 'HomeAudio', 'GamingAccessory') THEN NULL
          ELSE 'product_analytic_sub_category' END,
     CASE WHEN Marketing_spend_in_CR >= 0 AND isfinite(Marketing_spend_in_CR) THEN NULL ELSE 'Marketing_spend_in_CR' END
-  ], lambda x: x IS NOT NULL) AS v
+  ], lambda x: x IS NOT NULL)"""
+
+VALIDATE_REQUESTS_SQL = f"""
+SELECT request_id, received_at, v AS violations, len(v) = 0 AS is_valid
+FROM (SELECT request_id, received_at, {REQUEST_VIOLATIONS_SQL_EXPR} AS v FROM score_requests) t
+"""
+
+QUARANTINE_REQUESTS_SQL = f"""
+SELECT * FROM (
+  SELECT request_id, received_at, order_date, Month, sla, product_mrp, product_procurement_sla, Special_day_holiday,
+         order_payment_type AS payment_type, product_analytic_vertical, product_analytic_sub_category,
+         Marketing_spend_in_CR, {REQUEST_VIOLATIONS_SQL_EXPR} AS violations
   FROM score_requests) t
+WHERE len(violations) > 0
 """
 
 UNSEEN_REQUEST_LEVELS_SQL = f"""
@@ -180,3 +197,4 @@ LEFT JOIN ({ALLOCATE_SPEND_SQL}) a ON a.Year = year(r.order_date) AND a.Month =
 LEFT JOIN monthly_spend sp ON sp.Year = year(r.order_date) AND sp.Month = month(r.order_date)
 WHERE r.order_date IS NOT NULL AND r.product_analytic_sub_category IN ('CameraAccessory', 'HomeAudio', 'GamingAccessory')
 """
+

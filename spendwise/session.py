@@ -51,13 +51,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, kind: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
     Used where a job reads the same expensive intermediate (the cleaned
     order lines, after their de-duplication shuffle) several times: the
-    shuffle runs once, and the lineage is cut, so a lost executor does
-    not force the cleaning to run again.
+    shuffle runs once, later reads prune columns and use file statistics,
+    and the lineage is cut, so a lost executor does not force the cleaning
+    to run again.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = new_run_folder(spark, kind)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

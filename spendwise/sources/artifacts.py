@@ -22,6 +22,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendwise import config
 from spendwise.session import broadcast_if_small
 
 # Vertical frequency tables above this many rows are joined with a shuffle.
@@ -44,12 +45,20 @@ class GmvModel:
 
 
 def levels_by_column(levels: DataFrame) -> tuple[list[str], list[str]]:
-    """The level lists of payment type and sub-category, in position order.
+    """Which indicator levels of payment type and sub-category were fitted.
 
-    Level tables hold a handful of rows (distinct values of two
-    low-cardinality columns), so reading them on the driver is cheap.
+    Only the levels the model has indicator features for are read on the
+    driver (at most one row per indicator), however many distinct values
+    the columns had.
     """
-    rows = levels.orderBy("column", "position").collect()
+    wanted = [
+        *[("payment_type", lvl) for lvl in config.PAYMENT_INDICATORS],
+        *[("product_analytic_sub_category", lvl) for lvl in config.SUBCATEGORY_INDICATORS],
+    ]
+    match = F.lit(False)
+    for column, level in wanted:
+        match = match | ((F.col("column") == column) & (F.col("level") == level))
+    rows = levels.where(match).orderBy("column", "position").collect()
     payment = [r["level"] for r in rows if r["column"] == "payment_type"]
     subcategory = [r["level"] for r in rows if r["column"] == "product_analytic_sub_category"]
     return payment, subcategory
