@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwise import config
+from spendwise.session import checkpoint_root
 
 HASH_BUCKETS = 1_000_000
 
@@ -39,6 +40,11 @@ class ForestParams:
     min_instances_per_node: int = 50
     seed: int = config.SEED
     fit_partitions: int | None = None
+    # Memory for split statistics per pass; more lets one pass over the
+    # data grow more nodes.  Cached node ids, checkpointed to the shared
+    # folder, save recomputing each row's node on every pass.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
     def key(self) -> str:
         return f"t{self.num_trees}-d{self.max_depth}-b{self.max_bins}-m{self.min_instances_per_node}-s{self.seed}"
@@ -69,13 +75,18 @@ def forest_pipeline(params: ForestParams) -> Pipeline:
         featureSubsetStrategy="all",
         subsamplingRate=1.0,
         seed=params.seed,
+        maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=params.cache_node_ids,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[assembler, forest])
 
 
 def fit_forest(train: DataFrame, params: ForestParams) -> PipelineModel:
     """Fit the forest on complete training rows, in a partitioning fixed by content."""
-    n = params.fit_partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = train.sparkSession
+    checkpoint_root(spark)
+    n = params.fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         train.select(*config.FEATURES, config.LABEL)
         .withColumn("_row_hash", row_hash(params.seed))
