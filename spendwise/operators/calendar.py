@@ -94,15 +94,31 @@ def flag_special_dates(df: DataFrame, special_days: DataFrame, date_col: str, fl
 def overlapping_ranges(special_days: DataFrame) -> DataFrame:
     """Pairs of ranges that share at least one day, with the shared span.
 
-    Ranges are expanded to days and matched on the day, an equi-join,
-    instead of comparing every range with every other one.
+    Two ranges overlap exactly when the one that starts later (or either,
+    on a tie) starts on a day the other covers.  Each range's days are
+    therefore equi-joined with the other ranges' start days: every
+    overlapping pair is found once, on the later start day, so the work
+    grows with the number of pairs, not with pairs times shared days.
     """
-    days = covered_days(special_days).select("day", "occasion")
-    a = days.select(F.col("day"), F.col("occasion").alias("occasion_a"))
-    b = days.select(F.col("day"), F.col("occasion").alias("occasion_b"))
-    pairs = a.join(b, "day").where(F.col("occasion_a") < F.col("occasion_b"))
-    return pairs.groupBy("occasion_a", "occasion_b").agg(
-        F.min("day").alias("overlap_start"), F.max("day").alias("overlap_end")
+    valid = special_days.where(F.col("end_date") >= F.col("start_date"))
+    covering = valid.select(
+        F.col("occasion").alias("cover"),
+        F.col("start_date").alias("cover_start"),
+        F.col("end_date").alias("cover_end"),
+        F.explode(F.sequence("start_date", "end_date")).alias("day"),
+    )
+    starting = valid.select(
+        F.col("occasion").alias("starter"), F.col("start_date").alias("day"), F.col("end_date").alias("starter_end")
+    )
+    pairs = covering.join(starting, "day").where(
+        (F.col("cover") != F.col("starter"))
+        & ((F.col("day") > F.col("cover_start")) | (F.col("cover") < F.col("starter")))
+    )
+    return pairs.select(
+        F.least("cover", "starter").alias("occasion_a"),
+        F.greatest("cover", "starter").alias("occasion_b"),
+        F.col("day").alias("overlap_start"),
+        F.least("cover_end", "starter_end").alias("overlap_end"),
     )
 
 

@@ -152,3 +152,28 @@ def test_allocation_laws_on_real_tables(spark, sf001):
             assert r.allocated == pytest.approx(r.spend)
     attached = allocation.attach_daily_spend(spark, sf001)
     assert attached.count() == cleaning.clean_order_lines(spark, sf001).count()
+
+
+def test_overlapping_ranges_match_brute_force(spark):
+    """Random made-up calendars, including empty ranges and equal starts."""
+    import itertools
+    import random
+
+    from spendwise.operators.calendar import overlapping_ranges
+
+    rng = random.Random(3)
+    for _ in range(4):
+        rows = []
+        for i in range(25):
+            start = dt.date(2015, 7, 1) + dt.timedelta(days=rng.randint(0, 60))
+            rows.append((f"occ{i:02d}", start, start + dt.timedelta(days=rng.randint(-2, 9))))
+        df = spark.createDataFrame(rows, "occasion string, start_date date, end_date date")
+        got = sorted(tuple(r) for r in overlapping_ranges(df).collect())
+        want = []
+        for a, b in itertools.combinations(sorted(rows), 2):
+            if a[2] < a[1] or b[2] < b[1]:
+                continue
+            lo, hi = max(a[1], b[1]), min(a[2], b[2])
+            if lo <= hi:
+                want.append((a[0], b[0], lo, hi))
+        assert got == sorted(want)
