@@ -127,3 +127,28 @@ def test_approx_customers_within_five_percent(spark, sf001):
         lines, customers = exact[(r.Year, r.Month, r.product_analytic_sub_category)]
         assert r.lines == lines
         assert abs(r.customers_approx - customers) <= 0.05 * customers
+
+
+def test_spend_table_rules(spark, tables_dir):
+    """Made-up spend rows: a duplicate month, a null month, month 13, NaN, infinite and negative spend."""
+    spend = [
+        (2015, 7, 17.1), (2015, 8, 5.1), (2015, 8, 6.0), (2015, None, 1.0), (2015, 13, 2.0),
+        (2016, 1, float("nan")), (2016, 2, float("inf")), (2016, 3, -1.0), (2016, 4, None), (2016, 5, 0.0),
+    ]
+    folder = write_tables(spark, tables_dir, [{}], spend=spend)
+    got = sorted(
+        ((r.Year, r.Month, r.problems, r.is_valid) for r in allocation.validate_spend_table(spark, folder).collect()),
+        key=lambda x: (x[0], x[1] or 0, str(x[2])),
+    )
+    assert got == [
+        (2015, None, ["year_month"], False),
+        (2015, 7, [], True),
+        (2015, 8, ["duplicate"], False),
+        (2015, 8, ["duplicate"], False),
+        (2015, 13, ["year_month"], False),
+        (2016, 1, ["spend"], False),
+        (2016, 2, ["spend"], False),
+        (2016, 3, ["spend"], False),
+        (2016, 4, ["spend"], False),
+        (2016, 5, [], True),
+    ]
