@@ -13,6 +13,7 @@ from spendwise.sources.tables import rename_payment_column
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(STATE_PROVIDER_KEY, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        # Checkpoint only the changes of each batch, not whole snapshots.
+        spark.conf.set(CHANGELOG_KEY, "true")
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, options: StreamOptions, fmt: str = "parquet") -> DataFrame:

@@ -177,3 +177,24 @@ def test_overlapping_ranges_match_brute_force(spark):
             if lo <= hi:
                 want.append((a[0], b[0], lo, hi))
         assert got == sorted(want)
+
+
+def test_shuffle_join_fallback_gives_same_results(spark, sf001, monkeypatch):
+    """Lookup tables over the broadcast limit are joined with a shuffle instead."""
+    from spendwise.operators import allocation as alloc_ops
+    from spendwise.operators import calendar as cal_ops
+
+    broadcast_alloc = sorted(map(tuple, allocation.allocate_spend(spark, sf001).collect()))
+    broadcast_flags = cleaning.flag_special_days(spark, sf001)
+    monkeypatch.setattr(alloc_ops, "MAX_BROADCAST_SPEND_ROWS", 0)
+    monkeypatch.setattr(cal_ops, "MAX_BROADCAST_DAYS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_flags = cleaning.flag_special_days(spark, sf001)
+        assert sorted(map(tuple, allocation.allocate_spend(spark, sf001).collect())) == broadcast_alloc
+        assert shuffled_flags.exceptAll(broadcast_flags).count() == 0
+        assert broadcast_flags.exceptAll(shuffled_flags).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
