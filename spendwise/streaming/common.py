@@ -27,6 +27,9 @@ class StreamOptions:
     max_files_per_trigger: int | None = None
     available_now: bool = True
     interval: str = "1 minute"
+    # Salts of the first de-duplication level (see distinct_stream); 1
+    # de-duplicates in one level.
+    dedup_salts: int = 16
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -44,11 +47,39 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(CHANGELOG_KEY, "true")
 
 
+ROW_TAG = "_row_tag"
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, options: StreamOptions, fmt: str = "parquet") -> DataFrame:
+    """Stream files at ``path`` with a declared schema.
+
+    Each row gets ``_row_tag``, a hash of its file and position in the
+    file, which is the same whenever the row is read again.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if options.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", options.max_files_per_trigger)
-    return rename_payment_column(reader.load(path))
+    df = reader.load(path)
+    position = F.col("_metadata.row_index") if fmt == "parquet" else F.xxhash64(*[F.col(c) for c in df.columns])
+    df = df.withColumn(ROW_TAG, F.xxhash64(F.col("_metadata.file_path"), position))
+    return rename_payment_column(df)
+
+
+def distinct_stream(df: DataFrame, keys: list[str], salts: int) -> DataFrame:
+    """Keep the first row of every distinct ``keys`` value, over the whole stream.
+
+    Streaming de-duplication sends all rows of one key to one state task
+    and has no map-side step.  To keep one very frequent key (a line
+    copied many times) from loading a single task, rows are first
+    de-duplicated on the key and a salt taken from their ``_row_tag``,
+    which spreads the copies over ``salts`` tasks; the second level then
+    sees at most ``salts`` rows of any key, ever.  No watermark is used,
+    so a repeat is recognised however late it arrives.
+    """
+    if salts <= 1:
+        return df.dropDuplicates(keys)
+    salted = df.withColumn("_salt", F.pmod(F.col(ROW_TAG), F.lit(salts)))
+    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(keys).drop("_salt")
 
 
 def start(writer, options: StreamOptions) -> StreamingQuery:

@@ -4,7 +4,8 @@ A repeated line is recognised however late it arrives: the stream keeps
 every distinct line's eleven raw values in its de-duplication state, with
 no watermark, so nothing is ever dropped for lateness.  The row checks
 run before the state lookup, so only lines that can be kept enter the
-state.
+state, and a salted first level spreads heavily copied lines over many
+tasks (see :func:`spendwise.streaming.common.distinct_stream`).
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from spendwise.streaming.common import StreamOptions
 MONTHLY_KEYS = ["Year", "Month", "product_analytic_sub_category"]
 
 
-def cleaned(raw: DataFrame) -> DataFrame:
+def cleaned(raw: DataFrame, salts: int = StreamOptions().dedup_salts) -> DataFrame:
     """Stream of cleaned lines: checks, de-duplication over all history, parsing."""
-    kept = raw.where(cleaning.passes_row_checks()).select(*config.DEDUP_COLUMNS)
-    distinct_lines = kept.dropDuplicates(list(config.DEDUP_COLUMNS))
+    kept = raw.where(cleaning.passes_row_checks()).select(*config.DEDUP_COLUMNS, common.ROW_TAG)
+    distinct_lines = common.distinct_stream(kept, list(config.DEDUP_COLUMNS), salts).select(*config.DEDUP_COLUMNS)
     blanked = cleaning.blank_text_to_null(distinct_lines)
     return blanked.select(
         text.parse_timestamp("order_date").alias("order_ts"),
@@ -51,8 +52,8 @@ def clean_order_lines_stream(
     """
     common.use_rocksdb_state(spark)
     raw = common.read_stream(spark, source, ORDER_LINES_SCHEMA, options)
-    clean_query = common.parquet_sink(cleaned(raw), clean_path, f"{checkpoint}/clean", options)
-    rejected = cleaning.quarantine_order_lines(raw)
+    clean_query = common.parquet_sink(cleaned(raw, options.dedup_salts), clean_path, f"{checkpoint}/clean", options)
+    rejected = cleaning.quarantine_order_lines(raw.drop(common.ROW_TAG))
     quarantine_query = common.parquet_sink(rejected, quarantine_path, f"{checkpoint}/quarantine", options)
     return [clean_query, quarantine_query]
 
@@ -71,7 +72,7 @@ def monthly_gmv_stream(
     """
     common.use_rocksdb_state(spark)
     raw = common.read_stream(spark, source, ORDER_LINES_SCHEMA, options)
-    monthly = allocation.with_year_month(cleaned(raw)).groupBy(*MONTHLY_KEYS).agg(
+    monthly = allocation.with_year_month(cleaned(raw, options.dedup_salts)).groupBy(*MONTHLY_KEYS).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("gmv").alias("gmv")
     )
     return common.versioned_sink(monthly, result_path, checkpoint, options)

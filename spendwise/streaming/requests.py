@@ -35,7 +35,7 @@ def score_requests_stream(
     ``quarantine_path``.  Repeated requests are scored again.
     """
     raw = common.read_stream(spark, source, SCORE_REQUESTS_SCHEMA, options)
-    checked = validation.validate_requests(raw)
+    checked = validation.validate_requests(raw.drop(common.ROW_TAG))
     valid = checked.where(F.col("is_valid")).drop("violations", "is_valid")
     feats = features.request_features(valid, gmv.frequency_lookup(), gmv.payment_levels, gmv.subcategory_levels)
     scored = model.predict(gmv.forest, feats).select(
@@ -70,7 +70,8 @@ def request_monitoring_stream(
         F.count_if("is_valid").alias("valid"),
         F.count_if(~F.col("is_valid")).alias("invalid"),
     )
-    distinct_requests = hourly.select("hour", "request_id").dropDuplicates(["hour", "request_id"]).groupBy("hour").agg(
+    pairs = hourly.select("hour", "request_id", common.ROW_TAG)
+    distinct_requests = common.distinct_stream(pairs, ["hour", "request_id"], options.dedup_salts).groupBy("hour").agg(
         F.count(F.lit(1)).alias("distinct_requests")
     )
     return [

@@ -115,3 +115,23 @@ def test_restart_mid_stream_loses_and_doubles_nothing(spark, sf001):
             q.processAllAvailable()
             q.stop()
     assert _same(spark.read.parquet(f"{run}/clean"), cleaning.clean_order_lines(spark, sf001))
+
+
+@pytest.mark.parametrize("salts", [1, 16])
+def test_hot_group_of_copies(spark, tables_dir, salts):
+    """A third of the made-up stream is copies of one line; the result still equals the batch."""
+    from tests.builders import write_tables
+
+    hot = {"order_date": "2015-12-31 23:59:59", "gmv": "999", "product_analytic_vertical": "HotItem"}
+    others = [{"order_date": f"2016-03-{1 + i % 28:02d} 10:{i % 60:02d}:00", "gmv": str(100 + i)} for i in range(400)]
+    lines = [hot] * 200 + others
+    folder = write_tables(spark, tables_dir, lines)
+    run = _two_waves(
+        spark, f"{folder}/order_lines.parquet",
+        lambda src, run: order_lines.clean_order_lines_stream(
+            spark, src, f"{run}/clean", f"{run}/quarantine", f"{run}/checkpoint",
+            StreamOptions(max_files_per_trigger=1, available_now=True, dedup_salts=salts)),
+    )
+    streamed = spark.read.parquet(f"{run}/clean")
+    assert _same(streamed, cleaning.clean_order_lines(spark, folder))
+    assert streamed.where(F.col("product_analytic_vertical") == "HotItem").count() == 1
