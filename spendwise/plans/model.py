@@ -112,7 +112,9 @@ def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParam
         payment_levels=payment,
         subcategory_levels=subcategory,
     )
-    total = feats.agg(F.count(F.lit(1)).alias("lines_total"))
+    # Every join of the feature table keeps the row count, so the cleaned
+    # lines, already written, give the total without a second feature pass.
+    total = clean.agg(F.count(F.lit(1)).alias("lines_total"))
     total.write.mode("errorifexists").parquet(f"{path}/line_count")
     split_rows(feats, params.seed).write.mode("errorifexists").parquet(f"{path}/training_rows")
 
