@@ -12,7 +12,7 @@ EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.  Thousands separators, NaN and infinity do not match.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
 # An ISO date-time or a bare ISO date.
 TIMESTAMP_SHAPE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"

@@ -177,7 +177,7 @@ FROM order_lines
 """
 
 PARSE_GMV_SQL_EXPR = (
-    "CASE WHEN regexp_full_match(regexp_replace(gmv, '^WS+|WS+$', '', 'g'), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+    "CASE WHEN regexp_full_match(regexp_replace(gmv, '^WS+|WS+$', '', 'g'), '[+-]?\\d+(\\.\\d+)?([eE][+-]?\\d+)?') "
     "AND isfinite(TRY_CAST(regexp_replace(gmv, '^WS+|WS+$', '', 'g') AS DOUBLE)) "
     "THEN TRY_CAST(regexp_replace(gmv, '^WS+|WS+$', '', 'g') AS DOUBLE) END"
 ).replace("WS", SQL_WHITE_SPACE)

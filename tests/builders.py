@@ -29,7 +29,7 @@ ORDER_LINE_DEFAULTS = {
     "product_procurement_sla": 7,
 }
 
-# The published monthly spend of July 2015 to June 2016, in crore.
+# A year of monthly marketing spend, July 2015 to June 2016, in crore.
 SPEND = [
     (2015, 7, 17.1), (2015, 8, 5.1), (2015, 9, 96.3), (2015, 10, 170.2), (2015, 11, 51.2), (2015, 12, 106.7),
     (2016, 1, 74.2), (2016, 2, 48.1), (2016, 3, 100.0), (2016, 4, 56.8), (2016, 5, 78.1), (2016, 6, 42.8),

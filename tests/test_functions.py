@@ -26,7 +26,7 @@ def test_blank_to_null_unicode_white_space(spark):
     [
         ("1299", 1299.0), ("1299.0", 1299.0), ("1299.00", 1299.0), ("1299.5", 1299.5), (" 12 ", 12.0),
         (" 12 ", 12.0), ("-5.5", -5.5), ("+3", 3.0), ("1e3", 1000.0), ("0", 0.0),
-        ("1,299", None), ("NaN", None), ("Infinity", None), ("-inf", None), ("1e999", None), ("n/a", None),
+        ("1,299", None), (".5", None), ("5.", None), ("NaN", None), ("Infinity", None), ("-inf", None), ("1e999", None), ("n/a", None),
         ("\\N", None), ("", None), (" ", None), ("oops", None), ("-", None), (None, None),
     ],
 )
