@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise import config
+from spendwise import __version__, config
 from spendwise.operators import encoding, features, model
 from spendwise.operators.model import ForestParams
 from spendwise.plans.cleaning import clean_lines
@@ -90,10 +90,38 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     return split_rows(prepare_training_features(spark, base))
 
 
-def model_key(base: str, params: ForestParams = DEFAULT_PARAMS) -> str:
-    """Registry key of the model trained on ``base`` with ``params``."""
-    digest = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{digest}-{params.key()}"
+TRAINING_TABLES = ("order_lines", "monthly_spend", "special_days")
+
+
+def input_fingerprint(spark: SparkSession, base: str, names: tuple[str, ...] = TRAINING_TABLES) -> str:
+    """A hash of the path, length and modification time of every file of the training tables.
+
+    The file listing comes from Spark's ``binaryFile`` source without
+    reading file contents, and is folded into one number in Spark, so it
+    costs one listing however many files the tables have.
+    """
+    digest = hashlib.sha1()
+    for name in names:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(tables.table_path(base, name))
+            .select("path", "length", "modificationTime")
+        )
+        value = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+        digest.update(f"{name}:{value};".encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def model_key(spark: SparkSession, base: str, params: ForestParams = DEFAULT_PARAMS) -> str:
+    """Registry key of the model trained on the current files of ``base`` with ``params``.
+
+    The key changes when an input file or the package version changes, so
+    a registered model is never reused for other data or other code.
+    """
+    digest = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{digest}-{input_fingerprint(spark, base)}-v{__version__}-{params.key()}"
 
 
 def registry_path(spark: SparkSession) -> str:
@@ -157,7 +185,7 @@ def ensure_model(
     Every fit writes to a new folder and is registered only once all its
     artifacts are written, so an interrupted fit is never picked up.
     """
-    key = model_key(base, params)
+    key = model_key(spark, base, params)
     path = None if retrain else artifacts.latest_registered(spark, registry_path(spark), key)
     if path is None:
         path = new_run_folder(spark, f"gmv_model/{key}")

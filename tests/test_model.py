@@ -118,3 +118,15 @@ def test_predicted_vs_actual_rows_add_up(spark, sf001, trained):
     s = artifacts.read_summary(spark, trained.path).first()
     rows = model.predicted_vs_actual_monthly(spark, sf001, SMALL).collect()
     assert sum(r.rows for r in rows) == s.held_out_rows
+
+
+def test_model_key_follows_input_files(spark, tables_dir):
+    """A registered model is only reused while the training files are unchanged."""
+    from tests.builders import write_tables
+
+    folder = write_tables(spark, tables_dir, [{}, {"gmv": "200"}])
+    first = model.model_key(spark, folder)
+    assert model.model_key(spark, folder) == first
+    extra = spark.read.parquet(f"{folder}/order_lines.parquet")
+    extra.write.mode("append").parquet(f"{folder}/order_lines.parquet")
+    assert model.model_key(spark, folder) != first
