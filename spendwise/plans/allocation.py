@@ -11,9 +11,8 @@ from spendwise import config
 from spendwise.functions import calendar as cal
 from spendwise.operators import allocation, calendar, cleaning, encoding, validation
 from spendwise.plans import cleaning as cleaning_sql
-from spendwise.plans.cleaning import clean_lines
+from spendwise.plans.cleaning import clean_lines, stored_clean_lines
 from spendwise.functions import text
-from spendwise.session import materialize
 from spendwise.sources import tables
 
 
@@ -35,7 +34,7 @@ def allocate_spend_whole_days(spark: SparkSession, base: str) -> DataFrame:
 
 def attach_daily_spend(spark: SparkSession, base: str) -> DataFrame:
     """Every cleaned line with its sub-category's daily spend for the month."""
-    clean = materialize(clean_lines(spark, base))
+    clean = stored_clean_lines(spark, base)
     alloc = allocation.allocate_spend(clean, tables.read_monthly_spend(spark, base))
     return allocation.attach_daily_spend(clean, alloc).select(
         "order_ts", "Year", "Month", "product_analytic_sub_category", "gmv",

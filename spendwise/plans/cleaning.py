@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from spendwise import config
 from spendwise.functions import calendar as cal
 from spendwise.functions import text
 from spendwise.operators import calendar, cleaning
+from spendwise.session import code_fingerprint, file_fingerprint, stored_table
 from spendwise.sources import tables
 
 
@@ -17,6 +20,22 @@ def clean_lines(spark: SparkSession, base: str, whole_days: bool = False) -> Dat
     return cleaning.clean_order_lines(tables.read_order_lines(spark, base), whole_days=whole_days)
 
 
+def stored_clean_lines(spark: SparkSession, base: str, whole_days: bool = False) -> DataFrame:
+    """Cleaned order lines of ``base``, written once to the shared folder and then reused.
+
+    Jobs that read the cleaned lines several times use this: the
+    de-duplication shuffle runs once per set of input files and code,
+    later reads prune columns, and the lineage is cut, so a lost executor
+    does not force the cleaning to run again.
+    """
+    path = tables.table_path(base, "order_lines")
+    key = "-".join(
+        [hashlib.sha1(path.encode("utf-8")).hexdigest()[:12], file_fingerprint(spark, [path]),
+         code_fingerprint(), "whole_days" if whole_days else "period"]
+    )
+    return stored_table(spark, "clean_order_lines", key, lambda: clean_lines(spark, base, whole_days))
+
+
 def clean_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """Typed, de-duplicated lines of the modelled sub-categories in the training period."""
     return clean_lines(spark, base)

@@ -16,11 +16,18 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise import __version__, config
+from spendwise import config
 from spendwise.operators import encoding, features, model
 from spendwise.operators.model import ForestParams
-from spendwise.plans.cleaning import clean_lines
-from spendwise.session import checkpoint_root, materialize, new_run_folder
+from spendwise.plans.cleaning import stored_clean_lines
+from spendwise.session import (
+    checkpoint_root,
+    code_fingerprint,
+    file_fingerprint,
+    latest_registered,
+    new_run_folder,
+    register,
+)
 from spendwise.sources import artifacts, tables
 from spendwise.sources.artifacts import GmvModel
 
@@ -45,7 +52,7 @@ def prepare_training_features(spark: SparkSession, base: str, encodings: str | N
     kept in ``encodings`` (by default a new folder below the checkpoint
     root) so that scoring can use them.
     """
-    clean = materialize(clean_lines(spark, base))
+    clean = stored_clean_lines(spark, base)
     encodings = encodings or new_run_folder(spark, "encodings")
     frequency, _, payment, subcategory = fit_encodings(spark, clean, encodings)
     return features.training_features(
@@ -93,35 +100,15 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
 TRAINING_TABLES = ("order_lines", "monthly_spend", "special_days")
 
 
-def input_fingerprint(spark: SparkSession, base: str, names: tuple[str, ...] = TRAINING_TABLES) -> str:
-    """A hash of the path, length and modification time of every file of the training tables.
-
-    The file listing comes from Spark's ``binaryFile`` source without
-    reading file contents, and is folded into one number in Spark, so it
-    costs one listing however many files the tables have.
-    """
-    digest = hashlib.sha1()
-    for name in names:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet")
-            .load(tables.table_path(base, name))
-            .select("path", "length", "modificationTime")
-        )
-        value = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
-        digest.update(f"{name}:{value};".encode("utf-8"))
-    return digest.hexdigest()[:16]
-
-
 def model_key(spark: SparkSession, base: str, params: ForestParams = DEFAULT_PARAMS) -> str:
     """Registry key of the model trained on the current files of ``base`` with ``params``.
 
-    The key changes when an input file or the package version changes, so
-    a registered model is never reused for other data or other code.
+    The key changes when an input file or the package's code changes, so a
+    registered model is never reused for other data or other code.
     """
     digest = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{digest}-{input_fingerprint(spark, base)}-v{__version__}-{params.key()}"
+    files = file_fingerprint(spark, [tables.table_path(base, t) for t in TRAINING_TABLES])
+    return f"{digest}-{files}-{code_fingerprint()}-{params.key()}"
 
 
 def registry_path(spark: SparkSession) -> str:
@@ -130,7 +117,7 @@ def registry_path(spark: SparkSession) -> str:
 
 def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParams = DEFAULT_PARAMS) -> GmvModel:
     """Fit encodings and forest on ``base`` and write every artifact to ``path``."""
-    clean = materialize(clean_lines(spark, base))
+    clean = stored_clean_lines(spark, base)
     frequency, levels, payment, subcategory = fit_encodings(spark, clean, path)
     feats = features.training_features(
         clean,
@@ -186,11 +173,11 @@ def ensure_model(
     artifacts are written, so an interrupted fit is never picked up.
     """
     key = model_key(spark, base, params)
-    path = None if retrain else artifacts.latest_registered(spark, registry_path(spark), key)
+    path = None if retrain else latest_registered(spark, registry_path(spark), key)
     if path is None:
         path = new_run_folder(spark, f"gmv_model/{key}")
         fit_gmv_model(spark, base, path, params)
-        artifacts.register(spark, registry_path(spark), key, path)
+        register(spark, registry_path(spark), key, path)
     return artifacts.load_model(spark, path)
 
 

@@ -10,8 +10,8 @@ from spendwise.functions import calendar as cal
 from spendwise.operators import allocation, calendar, encoding, features, validation
 from spendwise.plans import cleaning as cleaning_sql
 from spendwise.plans.allocation import ALLOCATE_SPEND_SQL, VERTICAL_FREQUENCY_SQL
-from spendwise.plans.cleaning import clean_lines
-from spendwise.session import materialize, new_run_folder
+from spendwise.plans.cleaning import clean_lines, stored_clean_lines
+from spendwise.session import new_run_folder
 from spendwise.sources import tables
 
 
@@ -43,7 +43,7 @@ def quarantine_requests(spark: SparkSession, base: str, output: str | None = Non
 
 def unseen_request_levels(spark: SparkSession, base: str) -> DataFrame:
     """Request values of vertical, payment type and sub-category the encodings never saw."""
-    clean = materialize(clean_lines(spark, base))
+    clean = stored_clean_lines(spark, base)
     seen_verticals = encoding.vertical_frequency(clean).select(
         F.lit("product_analytic_vertical").alias("field"), F.col("product_analytic_vertical").alias("value")
     )

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import pathlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,16 +56,68 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def materialize(df: DataFrame, kind: str = "materialized") -> DataFrame:
-    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A hash of this package's source, so stored results never outlive the code that made them."""
+    digest = hashlib.sha1()
+    root = pathlib.Path(__file__).resolve().parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
 
-    Used where a job reads the same expensive intermediate (the cleaned
-    order lines, after their de-duplication shuffle) several times: the
-    shuffle runs once, later reads prune columns and use file statistics,
-    and the lineage is cut, so a lost executor does not force the cleaning
-    to run again.
+
+def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A hash of the path, length and modification time of every Parquet file below ``paths``.
+
+    The listing comes from Spark's ``binaryFile`` source without reading
+    file contents and is folded into one number in Spark, so it costs one
+    listing however many files there are.
+    """
+    digest = hashlib.sha1()
+    for path in paths:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(path)
+            .select("path", "length", "modificationTime")
+        )
+        value = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+        digest.update(f"{path}:{value};".encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def register(spark: SparkSession, registry: str, key: str, path: str) -> None:
+    """Record a completely written folder in an append-only registry table."""
+    row = spark.createDataFrame([(key, path)], "key string, path string").withColumn(
+        "created_at", F.current_timestamp()
+    )
+    row.write.mode("append").parquet(registry)
+
+
+def latest_registered(spark: SparkSession, registry: str, key: str) -> str | None:
+    """The newest folder registered under ``key``, if any."""
+    try:
+        rows = spark.read.parquet(registry)
+    except AnalysisException:
+        return None
+    latest = rows.where(F.col("key") == key).orderBy(F.col("created_at").desc()).select("path").first()
+    return latest["path"] if latest else None
+
+
+def stored_table(spark: SparkSession, kind: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored under ``kind`` and ``key``, written by ``build`` the first time.
+
+    Tables are written once to a new folder below the checkpoint root and
+    registered only when complete; they are never overwritten.  Jobs that
+    need the same intermediate for the same inputs and code read it
+    instead of recomputing it.
     """
-    spark = df.sparkSession
-    folder = new_run_folder(spark, kind)
-    df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    registry = f"{checkpoint_root(spark)}/{kind}/registry"
+    path = latest_registered(spark, registry, key)
+    if path is None:
+        path = new_run_folder(spark, kind)
+        build().write.parquet(path)
+        register(spark, registry, key, path)
+    return spark.read.parquet(path)

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,24 +81,6 @@ def load_model(spark: SparkSession, path: str) -> GmvModel:
     return GmvModel(forest, frequency, levels, payment, subcategory, path)
 
 
-def register(spark: SparkSession, registry: str, key: str, path: str) -> None:
-    """Record a complete artifact folder in the append-only registry table."""
-    row = spark.createDataFrame([(key, path)], "key string, path string").withColumn(
-        "created_at", F.current_timestamp()
-    )
-    row.write.mode("append").parquet(registry)
-
-
-def latest_registered(spark: SparkSession, registry: str, key: str) -> str | None:
-    """The newest complete artifact folder registered under ``key``, if any."""
-    try:
-        rows = spark.read.parquet(registry)
-    except AnalysisException:
-        return None
-    latest = rows.where(F.col("key") == key).orderBy(F.col("created_at").desc()).select("path").first()
-    return latest["path"] if latest else None
-
-
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/summary")
 

@@ -198,3 +198,14 @@ def test_shuffle_join_fallback_gives_same_results(spark, sf001, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_stored_clean_lines_are_written_once(spark, tables_dir):
+    folder = write_tables(spark, tables_dir, EDGE_LINES)
+    first = cleaning.stored_clean_lines(spark, folder)
+    again = cleaning.stored_clean_lines(spark, folder)
+    assert first.inputFiles() == again.inputFiles()
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, cleaning.clean_order_lines(spark, folder).collect()))
+    extra = spark.read.parquet(f"{folder}/order_lines.parquet").limit(1)
+    extra.write.mode("append").parquet(f"{folder}/order_lines.parquet")
+    assert cleaning.stored_clean_lines(spark, folder).inputFiles() != first.inputFiles()
