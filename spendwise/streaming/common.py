@@ -118,12 +118,17 @@ def versioned_sink(df: DataFrame, path: str, checkpoint: str, options: StreamOpt
 
 
 def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current rows of a versioned table: per key, the row of the latest batch."""
+    """The current rows of a versioned table: per key, the row of the latest batch.
+
+    Should a replayed batch have written a row twice with different last
+    digits of a sum, the tie is broken on the values, so the result is
+    the same on every read.
+    """
     versions = spark.read.parquet(path)
-    latest = Window.partitionBy(*keys).orderBy(F.col("_batch_id").desc())
+    values = [c for c in versions.columns if c not in (*keys, "_batch_id")]
+    latest = Window.partitionBy(*keys).orderBy(F.col("_batch_id").desc(), *[F.col(c).desc() for c in values])
     return (
-        versions.dropDuplicates()
-        .withColumn("_rank", F.row_number().over(latest))
+        versions.withColumn("_rank", F.row_number().over(latest))
         .where(F.col("_rank") == 1)
         .drop("_rank", "_batch_id")
     )
