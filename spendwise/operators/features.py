@@ -26,17 +26,22 @@ def training_features(
     frequency: DataFrame | None = None,
     payment_levels: Sequence[str] | None = None,
     subcategory_levels: Sequence[str] | None = None,
+    whole_day_flags: bool = False,
 ) -> DataFrame:
     """Ten features and the GMV label for every cleaned line, nulls kept.
 
     The allocation and the frequency table are aggregates of ``clean``
-    itself; Spark reuses the one de-duplication shuffle for all of them.
+    itself.  ``Special_day_holiday`` follows the midnight bound of a
+    sale's last day; with ``whole_day_flags`` every moment of a sale day
+    counts.
     """
     alloc = allocation.allocate_spend(clean, spend)
     if frequency is None:
         frequency = encoding.vertical_frequency(clean)
     lines = allocation.attach_daily_spend(clean, alloc, SPEND_FEATURE)
-    lines = calendar.flag_special_days(lines, special_days, whole_day_flag=None)
+    lines = calendar.flag_special_days(lines, special_days, whole_day_flag="_whole_day")
+    if whole_day_flags:
+        lines = lines.withColumn("Special_day_holiday", F.col("_whole_day"))
     lines = encoding.apply_vertical_frequency(lines, frequency)
     return lines.select(
         F.col("Month"),

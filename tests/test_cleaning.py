@@ -209,3 +209,16 @@ def test_stored_clean_lines_are_written_once(spark, tables_dir):
     extra = spark.read.parquet(f"{folder}/order_lines.parquet").limit(1)
     extra.write.mode("append").parquet(f"{folder}/order_lines.parquet")
     assert cleaning.stored_clean_lines(spark, folder).inputFiles() != first.inputFiles()
+
+
+def test_whole_day_flags_in_training_features(spark, edge_dir):
+    from spendwise.operators import features
+    from spendwise.sources import tables
+
+    clean = cleaning.clean_lines(spark, edge_dir)
+    spend, special = tables.read_monthly_spend(spark, edge_dir), tables.read_special_days(spark, edge_dir)
+    midnight = features.training_features(clean, spend, special)
+    whole = features.training_features(clean, spend, special, whole_day_flags=True)
+    assert midnight.agg(F.sum("Special_day_holiday")).first()[0] == 1
+    assert whole.agg(F.sum("Special_day_holiday")).first()[0] == 2
+    assert whole.count() == midnight.count() == clean.count()
