@@ -61,8 +61,9 @@ def parse_decimal(c: str | Column) -> Column:
 def parse_timestamp(c: str | Column) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS`` or ``YYYY-MM-DD`` into a local timestamp.
 
-    Each value is judged on its own; impossible dates or times and every
-    other shape give null.  No time zone is applied.
+    Each value is judged on its own; impossible dates or times (year 0000
+    included, which the common-era calendar lacks) and every other shape
+    give null.  No time zone is applied.
     """
     col = _col(c)
-    return F.when(col.rlike(TIMESTAMP_SHAPE_PATTERN), col.try_cast("timestamp_ntz"))
+    return F.when(col.rlike(TIMESTAMP_SHAPE_PATTERN) & ~col.startswith("0000"), col.try_cast("timestamp_ntz"))

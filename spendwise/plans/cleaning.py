@@ -204,6 +204,7 @@ PARSE_GMV_SQL_EXPR = (
 PARSE_DATE_SQL_EXPR = (
     "CASE WHEN regexp_full_match(order_date, '\\d{4}-\\d{2}-\\d{2}( \\d{2}:\\d{2}:\\d{2})?') "
     "AND NOT regexp_full_match(order_date, '.* 24:\\d{2}:\\d{2}') "
+    "AND NOT starts_with(order_date, '0000') "
     "THEN TRY_CAST(order_date AS TIMESTAMP) END"
 )
 

@@ -42,7 +42,7 @@ def test_parse_decimal(spark, raw, expected):
         ("2016-02-29 23:59:59", dt.datetime(2016, 2, 29, 23, 59, 59)),
         ("2016-02-30", None), ("2015-02-29 10:00:00", None), ("0000-00-00 00:00:00", None), ("2016-13-01", None),
         ("31/12/2015 10:00", None), ("2016-01-01 24:00:00", None), ("2016-1-5", None), (" 2016-01-15", None),
-        ("2016-01-15T10:00:00", None), ("\\N", None), ("", None), ("not-a-date", None), (None, None),
+        ("2016-01-15T10:00:00", None), ("0000-05-10", None), ("\\N", None), ("", None), ("not-a-date", None), (None, None),
     ],
 )
 def test_parse_timestamp(spark, raw, expected):
