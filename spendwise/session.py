@@ -52,7 +52,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     and Spark plans a shuffle join, which adaptive execution may still turn
     into a broadcast from runtime statistics.
     """
-    n = df.count()
+    # Counting stops after max_rows + 1 rows, so a large table is not read
+    # in full just to learn that it is large.
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
