@@ -297,7 +297,7 @@ def save_and_reload_model(
     folder = folder or new_run_folder(spark, "saved_model")
     artifacts.save_model(gmv, folder)
     fresh = spark.newSession()
-    reloaded = artifacts.load_model(fresh, folder)
+    reloaded = artifacts.load_model(fresh, folder, reuse=False)
     requests = tables.read_score_requests(spark, base)
     passthrough = ["Month", "sla", "product_mrp", "product_procurement_sla", "Special_day_holiday"]
     keep = [c for c in requests.columns if c not in passthrough]

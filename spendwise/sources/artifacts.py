@@ -73,12 +73,24 @@ def write_summary(summary: DataFrame, path: str) -> None:
     summary.coalesce(1).write.mode("errorifexists").parquet(f"{path}/summary")
 
 
-def load_model(spark: SparkSession, path: str) -> GmvModel:
+# Models loaded in this process, by Spark application and folder.  A
+# registered folder is written once and never changed, so a loaded model
+# stays valid for the life of the application.
+_LOADED: dict[tuple[str, str], GmvModel] = {}
+
+
+def load_model(spark: SparkSession, path: str, reuse: bool = True) -> GmvModel:
+    """Load a model folder; with ``reuse``, a folder already loaded by this application is not read again."""
+    key = (spark.sparkContext.applicationId, path)
+    if reuse and key in _LOADED:
+        return _LOADED[key]
     forest = PipelineModel.load(f"{path}/forest")
     frequency = spark.read.parquet(f"{path}/vertical_frequency")
     levels = spark.read.parquet(f"{path}/levels")
     payment, subcategory = levels_by_column(levels)
-    return GmvModel(forest, frequency, levels, payment, subcategory, path)
+    loaded = GmvModel(forest, frequency, levels, payment, subcategory, path)
+    _LOADED[key] = loaded
+    return loaded
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
