@@ -19,3 +19,12 @@ def test_stream_clean(spark, sf0001, tables_dir):
     streamed = spark.read.parquet(f"{tables_dir}/stream/clean")
     batch = cleaning.clean_order_lines(spark, sf0001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_train_and_score(spark, sf0001, tables_dir, capsys):
+    run(spark, ["train", "--input", sf0001])
+    assert "rmse_held_out" in capsys.readouterr().out
+    run(spark, ["score", "--input", sf0001, "--output", f"{tables_dir}/predictions"])
+    scored = spark.read.parquet(f"{tables_dir}/predictions")
+    assert scored.count() == spark.read.parquet(f"{sf0001}/score_requests.parquet").count()
+    assert scored.columns == ["request_id", "received_at", "prediction", "prediction_text"]
