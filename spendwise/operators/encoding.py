@@ -20,11 +20,22 @@ VERTICAL = "product_analytic_vertical"
 ENCODED_VERTICAL = "product_analytic_vertical_encoded"
 
 
+def share_of_total(counts: DataFrame, count_col: str, share_col: str) -> DataFrame:
+    """Add each row's share of the column total.
+
+    The total is a one-row aggregate of ``counts`` itself, broadcast and
+    joined on a constant key inside the same plan, so Spark computes
+    ``counts`` once and reuses it for the total.
+    """
+    total = counts.agg(F.sum(count_col).alias("_total")).withColumn("_one", F.lit(1))
+    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return joined.withColumn(share_col, F.col(count_col) / F.col("_total")).drop("_one", "_total")
+
+
 def vertical_frequency(clean: DataFrame) -> DataFrame:
     """Lines and frequency per exact vertical text; frequencies sum to 1."""
     counts = clean.where(F.col(VERTICAL).isNotNull()).groupBy(VERTICAL).agg(F.count(F.lit(1)).alias("lines"))
-    total = counts.select(F.sum("lines")).scalar()
-    return counts.withColumn("frequency", F.col("lines") / total)
+    return share_of_total(counts, "lines", "frequency")
 
 
 def encoding_levels(clean: DataFrame, columns: Sequence[str] = ("payment_type", "product_analytic_sub_category")) -> DataFrame:

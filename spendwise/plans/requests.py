@@ -70,8 +70,7 @@ def vertical_frequency_drift(spark: SparkSession, base: str) -> DataFrame:
     )
     requests = tables.read_score_requests(spark, base).where(F.col("product_analytic_vertical").isNotNull())
     counts = requests.groupBy("product_analytic_vertical").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.select(F.sum("n")).scalar()
-    request = counts.select("product_analytic_vertical", (F.col("n") / total).alias("request_frequency"))
+    request = encoding.share_of_total(counts, "n", "request_frequency").drop("n")
     return train.join(request, "product_analytic_vertical", "full_outer").select(
         "product_analytic_vertical",
         F.coalesce(F.col("train_frequency"), F.lit(0.0)).alias("train_frequency"),
