@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendwise.llm import decontamination, exact_dedup, language, mixing, near_duplicates
-from spendwise.llm.jobs import DOMAIN_TARGETS, labelled_domains, language_model
+from spendwise.llm import decontamination, exact_dedup, language, near_duplicates
+from spendwise.llm.jobs import language_model, weigh_documents
 from spendwise.llm.shared import read_table, stored
 
 
@@ -35,7 +35,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def weigh_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each document the rate at which domains reach their target weights."""
-    return mixing.mixing_rates(docs, labelled_domains(spark, sf_dir), DOMAIN_TARGETS)
+    return weigh_documents(spark, sf_dir, docs)
 
 
 STAGES = [

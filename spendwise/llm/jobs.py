@@ -53,7 +53,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for each document; a fifth of them is held out from training."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~toxicity.held_out()).select("doc_id", "toxic")
-    found = toxicity.score(docs, toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id")))
+    found = toxicity.score(docs, toxicity.fit(docs, labels))
     return found.select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
 
 
@@ -62,16 +62,16 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
 
 
-def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled documents as ``good``, ``poor`` or ``toxic``."""
+def weigh_documents(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    """How often to use each of ``docs`` so that good, poor and toxic text reach their target weights."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
     labels = read_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return mixing.mixing_rates(docs, read_table(spark, folder, "documents"), labels, DOMAIN_TARGETS)
 
 
 def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to use each document so that good, poor and toxic text reach their target weights."""
-    return mixing.mixing_rates(read_table(spark, folder, "documents"), labelled_domains(spark, folder), DOMAIN_TARGETS)
+    """:func:`weigh_documents` for all documents."""
+    return weigh_documents(spark, folder, read_table(spark, folder, "documents"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwise.llm.shared import sampled, stored
+from spendwise.llm.shared import labelled_texts, stored
 from spendwise.llm.terms import hashed, marks, telling_terms, words
 
 ROWS_PER_DOMAIN = 2000  # labelled texts of each domain that the classifier is fitted on
@@ -32,11 +32,10 @@ def with_terms(docs: DataFrame) -> DataFrame:
     return hashed(docs).drop("words", "terms")
 
 
-def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], rows_per_domain: int) -> DataFrame:
+def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
     """``doc_id``, ``tokens`` and one column ``share_<n>`` for each domain: its posterior probability."""
     label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain"))
-    rows = sampled(labelled.where(F.col("domain").isin(domains)), "domain", rows_per_domain)
-    rows = with_terms(rows).select((label - 1).cast("double").alias("label"), "hashed").repartition(4).cache()
+    rows = with_terms(labelled).select((label - 1).cast("double").alias("label"), "hashed").repartition(4).cache()
     try:
         counts = {int(r["label"]): r["count"] for r in rows.groupBy("label").count().collect()}
         docs = with_terms(docs.select("doc_id", "text"))
@@ -58,12 +57,18 @@ def dot(shares: list[Column], weights: np.ndarray) -> Column:
 
 
 def mixing_rates(
-    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], epochs: float = 1.0, rows_per_domain: int = ROWS_PER_DOMAIN
+    docs: DataFrame,
+    texts: DataFrame,
+    labels: DataFrame,
+    targets: dict[str, float],
+    epochs: float = 1.0,
+    rows_per_domain: int = ROWS_PER_DOMAIN,
 ) -> DataFrame:
     """How often each document should be used so that domains reach their target weights.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``domain``; ``targets`` gives
-    each domain's weight, which are scaled to sum to 1.  The tokens drawn
+    ``texts`` (doc_id, text) and ``labels`` (doc_id, domain) teach the
+    classifier.  ``targets`` gives each domain's weight; they are scaled to
+    sum to 1.  The tokens drawn
     come to ``epochs`` times those of the corpus.
 
     Returns ``doc_id``, ``rate`` (0 or more; 1.5 means once, and once more
@@ -76,7 +81,8 @@ def mixing_rates(
     domains = sorted(targets)
     weights = np.array([targets[d] for d in domains], float)
     aim = epochs * weights / weights.sum()
-    rows = domain_shares(docs, labelled, domains, rows_per_domain)
+    labels = labels.where(F.col("domain").isin(domains))
+    rows = domain_shares(docs, labelled_texts(texts, labels, "domain", rows_per_domain), domains)
     shares = [F.col(f"share_{n}") for n in range(len(domains))]
 
     total = rows.agg(F.sum("tokens")).first()[0] or 1.0

@@ -78,6 +78,16 @@ def sampled(rows: DataFrame, per: str, most: int, seed: int = 42) -> DataFrame:
     return rows.where(F.col(per).isNotNull() & (draw < share[F.col(per)]))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, per: str, most: int) -> DataFrame:
+    """``doc_id``, ``text`` and label ``per`` of about ``most`` labelled documents of each label.
+
+    The labels are sampled first.  The sample is small enough to broadcast,
+    so the texts stay where they are.
+    """
+    sample = sampled(labels.select("doc_id", per), per, most)
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+
+
 def map_texts(
     df: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, batch_rows: int = 2000
 ) -> DataFrame:

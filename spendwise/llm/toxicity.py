@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwise.llm.shared import sampled
+from spendwise.llm.shared import labelled_texts
 from spendwise.llm.terms import hashed, stems, telling_terms, words
 
 ROWS_PER_LABEL = 5000  # labelled texts of each kind that the machine is fitted on
@@ -36,10 +36,10 @@ def with_terms(docs: DataFrame) -> DataFrame:
     return hashed(docs.withColumn("terms", found).withColumn("terms", F.concat("terms", stems(F.col("terms")))))
 
 
-def fit(labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
-    """Fit on about ``rows_per_label`` toxic and as many other rows of ``labelled`` (doc_id, text, toxic)."""
-    rows = labelled.select("doc_id", "text", F.col("toxic").cast("double").alias("label"))
-    rows = with_terms(sampled(rows, "label", rows_per_label)).select("label", "hashed").repartition(4).cache()
+def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
+    """Fit on about ``rows_per_label`` toxic and as many other documents, as ``labels`` (doc_id, toxic) has them."""
+    labels = labels.select("doc_id", F.col("toxic").cast("double").alias("label"))
+    rows = with_terms(labelled_texts(docs, labels, "label", rows_per_label)).select("label", "hashed").repartition(4).cache()
     try:
         kinds = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
         share = kinds.get(1.0, 0) / sum(kinds.values()) if kinds else 0.0
