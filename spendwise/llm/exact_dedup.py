@@ -63,14 +63,14 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; see :func:`duplicate_groups`."""
-    kept = duplicate_groups(docs, id_column, text_column).where("kept")
-    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha256"))
-    rows = docs.withColumn("_sha256", F.sha2(normalised(F.col(text_column)), 256))
-    match = (rows["_sha256"] == kept["_kept_sha256"]) & rows[id_column].eqNullSafe(kept["_kept_id"])
-    repeats = Window.partitionBy("_sha256", id_column).orderBy("_sha256")
-    return (
-        rows.join(kept, match)
-        .withColumn("_copy", F.row_number().over(repeats))
-        .where("_copy = 1")
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = duplicate_groups(docs, id_column, text_column).where("kept").select("doc_id", "text_sha256")
+    # Packed, so that no column of the documents can clash with those used here.
+    rows = docs.select(
+        F.struct("*").alias("document"),
+        F.col(id_column).alias("id"),
+        F.sha2(normalised(F.col(text_column)), 256).alias("sha256"),
     )
+    match = (F.col("sha256") == F.col("text_sha256")) & F.col("id").eqNullSafe(F.col("doc_id"))
+    repeats = Window.partitionBy("sha256", "id").orderBy("sha256")
+    rows = rows.join(kept, match).withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    return rows.select("document.*")
