@@ -14,8 +14,8 @@ EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 # optional exponent.  Thousands separators, NaN and infinity do not match.
 DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
-# An ISO date-time or a bare ISO date.
-TIMESTAMP_SHAPE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+# An ISO date-time or a bare ISO date; unlike $, \z also rejects a line break at the end.
+TIMESTAMP_SHAPE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -10,8 +10,9 @@ modelled sub-categories.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from spendwise.functions import calendar as cal
 from spendwise.session import broadcast_if_small
@@ -27,12 +28,24 @@ def with_year_month(df: DataFrame, ts: str = "order_ts") -> DataFrame:
     return df.withColumn("Year", cal.year_of(ts)).withColumn("Month", cal.month_of(ts))
 
 
+def exact_sum(c: str, over: WindowSpec | None = None) -> Column:
+    """The sum of a number column, the same whatever the order of the rows.
+
+    Amounts are added as decimals with eight places, so equal amounts give
+    equal sums and amounts that cancel give 0.  Amounts of 1e20 or more do
+    not fit and are added as floating-point numbers.
+    """
+    parts = F.sum(F.col(c).try_cast("decimal(28,8)")), F.sum(c), F.max(F.abs(c))
+    exact, rough, largest = (part.over(over) for part in parts) if over else parts
+    return F.when(largest < 1e20, exact.cast("double")).otherwise(rough)
+
+
 def monthly_gmv(clean: DataFrame) -> DataFrame:
     """Line count and GMV per (Year, Month, sub-category) with at least one line."""
     return (
         with_year_month(clean)
         .groupBy(*GROUP_KEYS)
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("gmv").alias("gmv"))
+        .agg(F.count(F.lit(1)).alias("lines"), exact_sum("gmv").alias("gmv"))
     )
 
 
@@ -48,9 +61,9 @@ def allocate_spend(clean: DataFrame, spend: DataFrame) -> DataFrame:
     ``gmv_share`` is null when the month's GMV is 0, and a month without a
     spend row gets null spend; nulls propagate to the daily amount.
     """
-    monthly = with_year_month(clean).groupBy(*GROUP_KEYS).agg(F.sum("gmv").alias("gmv"))
+    monthly = with_year_month(clean).groupBy(*GROUP_KEYS).agg(exact_sum("gmv").alias("gmv"))
     month = Window.partitionBy(*MONTH_KEYS)
-    shares = monthly.withColumn("month_gmv", F.sum("gmv").over(month)).withColumn(
+    shares = monthly.withColumn("month_gmv", exact_sum("gmv", month)).withColumn(
         "gmv_share", F.try_divide(F.col("gmv"), F.col("month_gmv"))
     )
     joined = shares.join(spend_lookup(spend), list(MONTH_KEYS), "left")

@@ -37,6 +37,9 @@ CLEAN_COLUMNS: tuple[str, ...] = (
     "product_procurement_sla",
 )
 
+# Hash of a cleaned line's raw values: tells lines apart whose features are equal.
+ROW_KEY = "row_key"
+
 
 def in_subcategories(subcategories: Sequence[str] = config.MODELLED_SUBCATEGORIES) -> Column:
     """Exact match on the sub-category; case, padding and null all fail."""
@@ -50,8 +53,9 @@ def in_period(
 ) -> Column:
     """Order time after ``after`` and not after ``until``."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    lo = F.lit(after).cast("timestamp_ntz")
-    hi = F.lit(until).cast("timestamp_ntz")
+    # Bounds are given as text: a Python datetime would pass through the session's time zone.
+    lo = F.lit(after.isoformat(" ")).cast("timestamp_ntz")
+    hi = F.lit(until.isoformat(" ")).cast("timestamp_ntz")
     return (col > lo) & (col <= hi)
 
 
@@ -111,21 +115,36 @@ def clean_order_lines(
     raw: DataFrame,
     subcategories: Sequence[str] = config.MODELLED_SUBCATEGORIES,
     whole_days: bool = False,
+    after: dt.datetime = config.PERIOD_AFTER,
+    until: dt.datetime = config.PERIOD_UNTIL,
+    identifiers: Sequence[str] = config.IDENTIFIER_COLUMNS,
+    row_key: bool = False,
 ) -> DataFrame:
     """Typed, de-duplicated lines of the modelled sub-categories in the period.
 
-    With ``whole_days`` the period is judged by calendar date, July to
-    June inclusive, instead of the default midnight bounds.
+    The period is order time after ``after`` and not after ``until``.  With
+    ``whole_days`` it is judged by calendar date instead, July to June
+    inclusive.  Columns named in ``identifiers`` are dropped before
+    de-duplication; other identifier columns take part in it and stay.
+    With ``row_key``, each line also gets a hash of its raw values, which
+    differ from line to line.
     """
     ts = text.parse_timestamp("order_date")
-    period = in_whole_days(ts) if whole_days else in_period(ts)
+    period = in_whole_days(ts) if whole_days else in_period(ts, after, until)
+    stay = [c for c in config.IDENTIFIER_COLUMNS if c not in identifiers]
+    raw_columns = [*stay, *config.DEDUP_COLUMNS]
     kept = raw.where(
         in_subcategories(subcategories) & text.parse_decimal("gmv").isNotNull() & ts.isNotNull() & period
     )
-    distinct_raw = kept.select(*config.DEDUP_COLUMNS).distinct()
+    distinct_raw = kept.select(*raw_columns).distinct()
+    keys = [ROW_KEY] if row_key else []
+    if row_key:
+        distinct_raw = distinct_raw.withColumn(ROW_KEY, F.xxhash64(*raw_columns))
     cleaned = blank_text_to_null(distinct_raw)
     return cleaned.select(
+        *keys,
         text.parse_timestamp("order_date").alias("order_ts"),
+        *stay,
         text.parse_decimal("gmv").alias("gmv"),
         *[c for c in CLEAN_COLUMNS if c not in ("order_ts", "gmv")],
     )

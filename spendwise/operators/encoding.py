@@ -24,8 +24,8 @@ def share_of_total(counts: DataFrame, count_col: str, share_col: str) -> DataFra
     """Add each row's share of the column total.
 
     The total is a one-row aggregate of ``counts`` itself, broadcast and
-    joined on a constant key inside the same plan, so Spark computes
-    ``counts`` once and reuses it for the total.
+    joined to every row inside the same plan, so Spark computes ``counts``
+    once and reuses it for the total.
     """
     total = counts.agg(F.sum(count_col).alias("_total")).withColumn("_one", F.lit(1))
     joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
@@ -56,14 +56,8 @@ def encoding_levels(clean: DataFrame, columns: Sequence[str] = ("payment_type",
     )
 
 
-def indicator(c: str, level: str, fitted_levels: Sequence[str] | None = None) -> Column:
-    """1 when ``c`` equals ``level`` exactly, else 0 (null included).
-
-    When the fitted levels are given and ``level`` is not one of them (it
-    was the baseline or never seen), the indicator is always 0.
-    """
-    if fitted_levels is not None and level not in fitted_levels:
-        return F.lit(0)
+def indicator(c: str, level: str) -> Column:
+    """1 when ``c`` equals ``level`` exactly, else 0 (null included)."""
     return F.coalesce((F.col(c) == F.lit(level)).cast("int"), F.lit(0))
 
 

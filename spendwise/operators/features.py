@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwise import config
@@ -24,16 +24,15 @@ def training_features(
     spend: DataFrame,
     special_days: DataFrame,
     frequency: DataFrame | None = None,
-    payment_levels: Sequence[str] | None = None,
-    subcategory_levels: Sequence[str] | None = None,
     whole_day_flags: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Ten features and the GMV label for every cleaned line, nulls kept.
 
     The allocation and the frequency table are aggregates of ``clean``
     itself.  ``Special_day_holiday`` follows the midnight bound of a
     sale's last day; with ``whole_day_flags`` every moment of a sale day
-    counts.
+    counts.  Columns of ``clean`` named in ``keep`` stay as they are.
     """
     alloc = allocation.allocate_spend(clean, spend)
     if frequency is None:
@@ -44,16 +43,17 @@ def training_features(
         lines = lines.withColumn("Special_day_holiday", F.col("_whole_day"))
     lines = encoding.apply_vertical_frequency(lines, frequency)
     return lines.select(
+        *keep,
         F.col("Month"),
         "sla",
         "product_mrp",
         "product_procurement_sla",
         "Special_day_holiday",
         SPEND_FEATURE,
-        *[encoding.indicator("payment_type", lvl, payment_levels).alias(lvl) for lvl in config.PAYMENT_INDICATORS],
+        *[encoding.indicator("payment_type", lvl).alias(lvl) for lvl in config.PAYMENT_INDICATORS],
         encoding.ENCODED_VERTICAL,
         *[
-            encoding.indicator("product_analytic_sub_category", lvl, subcategory_levels).alias(lvl)
+            encoding.indicator("product_analytic_sub_category", lvl).alias(lvl)
             for lvl in config.SUBCATEGORY_INDICATORS
         ],
         F.col("gmv"),
@@ -63,17 +63,19 @@ def training_features(
 def request_features(
     requests: DataFrame,
     frequency: DataFrame,
-    payment_levels: Sequence[str] | None = None,
-    subcategory_levels: Sequence[str] | None = None,
     keep: Sequence[str] = ("request_id", "received_at"),
+    daily_spend: Column | None = None,
 ) -> DataFrame:
     """The same ten features for scoring requests, each row on its own.
 
     Month and the sale-day flag are taken as supplied.  The spend feature
     is the supplied spend divided by the length of the order date's
     month, with no share applied: callers should supply the spend
-    allocated to the sub-category for that month.
+    allocated to the sub-category for that month.  ``daily_spend`` replaces
+    that feature.
     """
+    if daily_spend is None:
+        daily_spend = F.col("Marketing_spend_in_CR") / cal.days_in_month("order_date")
     with_freq = encoding.apply_vertical_frequency(requests, frequency)
     return with_freq.select(
         *keep,
@@ -82,11 +84,11 @@ def request_features(
         "product_mrp",
         "product_procurement_sla",
         "Special_day_holiday",
-        (F.col("Marketing_spend_in_CR") / cal.days_in_month("order_date")).alias(SPEND_FEATURE),
-        *[encoding.indicator("payment_type", lvl, payment_levels).alias(lvl) for lvl in config.PAYMENT_INDICATORS],
+        daily_spend.alias(SPEND_FEATURE),
+        *[encoding.indicator("payment_type", lvl).alias(lvl) for lvl in config.PAYMENT_INDICATORS],
         encoding.ENCODED_VERTICAL,
         *[
-            encoding.indicator("product_analytic_sub_category", lvl, subcategory_levels).alias(lvl)
+            encoding.indicator("product_analytic_sub_category", lvl).alias(lvl)
             for lvl in config.SUBCATEGORY_INDICATORS
         ],
     )

@@ -1,7 +1,8 @@
 """Held-out split, random-forest fitting and prediction with MLlib.
 
-The split hashes each row's content with the seed, so it is repeatable
-and independent of partitioning and row order.  Before fitting, rows are
+The split hashes each line's row key with the seed, so it is repeatable and
+independent of partitioning and row order, and lines with equal features are
+divided like any others.  Before fitting, rows are
 hash-partitioned and sorted within partitions; MLlib's bootstrap draws
 per partition, so this makes the fitted forest independent of how the
 input happened to be partitioned.
@@ -9,6 +10,7 @@ input happened to be partitioned.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwise import config
+from spendwise.operators.cleaning import ROW_KEY
 from spendwise.session import checkpoint_root
 
 HASH_BUCKETS = 1_000_000
+ROWS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -50,12 +54,12 @@ class ForestParams:
         return f"t{self.num_trees}-d{self.max_depth}-b{self.max_bins}-m{self.min_instances_per_node}-s{self.seed}"
 
 
-def row_hash(seed: int = config.SEED, columns=(*config.FEATURES, config.LABEL)) -> Column:
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
+def row_hash(seed: int = config.SEED) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(ROW_KEY))
 
 
 def with_held_out(rows: DataFrame, fraction: float = config.HELD_OUT_FRACTION, seed: int = config.SEED) -> DataFrame:
-    """Add ``held_out``: true for about ``fraction`` of rows, chosen by content hash."""
+    """Add ``held_out``: true for about ``fraction`` of rows, chosen by the hash of their row key."""
     bucket = F.pmod(row_hash(seed), F.lit(HASH_BUCKETS))
     return rows.withColumn("held_out", bucket < F.lit(int(round(fraction * HASH_BUCKETS))))
 
@@ -83,15 +87,17 @@ def forest_pipeline(params: ForestParams) -> Pipeline:
 
 
 def fit_forest(train: DataFrame, params: ForestParams) -> PipelineModel:
-    """Fit the forest on complete training rows, in a partitioning fixed by content."""
+    """Fit the forest on complete training rows, in a partitioning fixed by their row keys."""
     spark = train.sparkSession
     checkpoint_root(spark)
-    n = params.fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = params.fit_partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(train.count() / ROWS_PER_PARTITION)
+    )
     ordered = (
-        train.select(*config.FEATURES, config.LABEL)
+        train.select(ROW_KEY, *config.FEATURES, config.LABEL)
         .withColumn("_row_hash", row_hash(params.seed))
         .repartition(n, "_row_hash")
-        .sortWithinPartitions("_row_hash", *config.FEATURES, config.LABEL)
+        .sortWithinPartitions("_row_hash", ROW_KEY)
     )
     return forest_pipeline(params).fit(ordered)
 
@@ -118,7 +124,7 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def prediction_text(c: str = "prediction") -> Column:
     """The prediction to two decimals as text with a dot and no grouping, e.g. ``1234.50``."""
-    return F.col(c).cast("decimal(38,2)").cast("string")
+    return F.when(F.col(c).isNotNull(), F.format_string("%.2f", c))
 
 
 def subcategory_from_indicators() -> Column:

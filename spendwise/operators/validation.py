@@ -24,18 +24,23 @@ def _finite_at_least(c: str, lower: float) -> Column:
     return (col >= F.lit(lower)) & ~F.isnan(col) & (col < F.lit(float("inf")))
 
 
+def _at_least(c: str, lower: float) -> Column:
+    """Spark counts NaN as larger than any number, so it is ruled out by name."""
+    return (F.col(c) >= F.lit(lower)) & ~F.isnan(c)
+
+
 def request_violations() -> Column:
     """Names of the scoring-form rules a request breaks, in rule order."""
     rules = [
         _rule("order_date", F.col("order_date").between(F.lit(config.YEAR_FIRST_DAY), F.lit(config.YEAR_LAST_DAY))),
         _rule("Month", F.col("Month").between(1, 12)),
         _rule("sla", F.col("sla") >= 1),
-        _rule("product_mrp", _finite_at_least("product_mrp", 0.0)),
+        _rule("product_mrp", _at_least("product_mrp", 0.0)),
         _rule("product_procurement_sla", F.col("product_procurement_sla") >= 0),
         _rule("Special_day_holiday", F.col("Special_day_holiday").isin(0, 1)),
         _rule("payment_type", F.col("payment_type").isin(*config.PAYMENT_TYPES)),
         _rule("product_analytic_sub_category", F.col("product_analytic_sub_category").isin(*config.MODELLED_SUBCATEGORIES)),
-        _rule("Marketing_spend_in_CR", _finite_at_least("Marketing_spend_in_CR", 0.0)),
+        _rule("Marketing_spend_in_CR", _at_least("Marketing_spend_in_CR", 0.0)),
     ]
     return F.array_compact(F.array(*rules))
 

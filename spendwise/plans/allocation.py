@@ -72,7 +72,7 @@ def top_verticals_by_gmv(spark: SparkSession, base: str, top: int = 5) -> DataFr
         F.col("product_analytic_vertical").isNotNull()
     )
     per_vertical = clean.groupBy(*allocation.GROUP_KEYS, "product_analytic_vertical").agg(
-        F.sum("gmv").alias("gmv"), F.count(F.lit(1)).alias("lines")
+        allocation.exact_sum("gmv").alias("gmv"), F.count(F.lit(1)).alias("lines")
     )
     order = Window.partitionBy(*allocation.GROUP_KEYS).orderBy(
         F.col("gmv").desc(), F.col("product_analytic_vertical").asc()
@@ -84,6 +84,33 @@ def top_verticals_by_gmv(spark: SparkSession, base: str, top: int = 5) -> DataFr
     )
 
 
+def weekly_gmv_by_subcategory(spark: SparkSession, base: str) -> DataFrame:
+    """Line count and GMV per ISO week and sub-category; weeks start on Monday and may be partial."""
+    monday = F.date_sub(F.to_date("order_ts"), F.weekday(F.to_date("order_ts")))
+    weekly = clean_lines(spark, base).groupBy(monday.alias("week_start"), "product_analytic_sub_category").agg(
+        F.count(F.lit(1)).alias("lines"), allocation.exact_sum("gmv").alias("gmv")
+    )
+    # The year of a week is that of its Thursday.
+    return weekly.select(
+        F.year(F.date_add("week_start", 3)).alias("iso_year"), F.weekofyear("week_start").alias("iso_week"),
+        "week_start", "product_analytic_sub_category", "lines", "gmv",
+    )
+
+
+def vertical_frequency_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Vertical frequencies fitted on each month alone, beside those of the whole period."""
+    lines = allocation.with_year_month(clean_lines(spark, base)).where(F.col("product_analytic_vertical").isNotNull())
+    counts = lines.groupBy("Year", "Month", "product_analytic_vertical").agg(F.count(F.lit(1)).alias("lines"))
+    months = counts.groupBy("Year", "Month").agg(F.sum("lines").alias("month_lines"))
+    year = encoding.share_of_total(
+        counts.groupBy("product_analytic_vertical").agg(F.sum("lines").alias("year_lines")), "year_lines", "year_frequency"
+    )
+    return counts.join(months, ["Year", "Month"]).join(year, "product_analytic_vertical").select(
+        "Year", "Month", "product_analytic_vertical", "lines",
+        (F.col("lines") / F.col("month_lines")).alias("frequency"), "year_frequency",
+    )
+
+
 def gmv_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate GMV deciles per sub-category (rank error at most 1/accuracy)."""
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -217,7 +244,8 @@ def encoding_levels(spark: SparkSession, base: str) -> DataFrame:
 
 def vertical_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
     """Verticals the frequency encoding keeps apart that differ only in case or padding."""
-    per_vertical = vertical_frequency(spark, base).select("product_analytic_vertical", "lines")
+    lines = clean_lines(spark, base).where(F.col("product_analytic_vertical").isNotNull())
+    per_vertical = lines.groupBy("product_analytic_vertical").agg(F.count(F.lit(1)).alias("lines"))
     forms = per_vertical.groupBy(text.normal_form("product_analytic_vertical").alias("normal_form")).agg(
         F.array_sort(F.collect_list("product_analytic_vertical")).alias("variants"),
         F.sum("lines").alias("lines"),

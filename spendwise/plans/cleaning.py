@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from spendwise import config
 from spendwise.functions import calendar as cal
 from spendwise.functions import text
-from spendwise.operators import calendar, cleaning
-from spendwise.session import code_fingerprint, file_fingerprint, stored_table
+from spendwise.operators import calendar, cleaning, encoding
+from spendwise.session import broadcast_if_small, code_fingerprint, file_fingerprint, stored_table
 from spendwise.sources import tables
 
 
@@ -28,12 +28,36 @@ def stored_clean_lines(spark: SparkSession, base: str, whole_days: bool = False)
     later reads prune columns, and the lineage is cut, so a lost executor
     does not force the cleaning to run again.
     """
+    key = f"{order_lines_key(spark, base)}-{'whole_days' if whole_days else 'period'}"
+    raw = tables.read_order_lines(spark, base)
+    return stored_table(
+        spark, "clean_order_lines", key, lambda: cleaning.clean_order_lines(raw, whole_days=whole_days, row_key=True)
+    )
+
+
+def order_lines_key(spark: SparkSession, base: str) -> str:
+    """Changes with the order lines of ``base`` and with this package's code."""
     path = tables.table_path(base, "order_lines")
-    key = "-".join(
-        [hashlib.sha1(path.encode("utf-8")).hexdigest()[:12], file_fingerprint(spark, [path]),
-         code_fingerprint(), "whole_days" if whole_days else "period"]
+    place = hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
+    return f"{place}-{file_fingerprint(spark, [path])}-{code_fingerprint()}"
+
+
+def stored_vertical_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Vertical frequencies of the cleaned lines of ``base``, fitted once and then reused."""
+    return stored_table(
+        spark, "vertical_frequency", order_lines_key(spark, base),
+        lambda: encoding.vertical_frequency(stored_clean_lines(spark, base)),
+    )
+
+
+def clean_next_year_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned lines of the year after the training period, with their order and customer numbers."""
+    return cleaning.clean_order_lines(
+        tables.read_order_lines(spark, base),
+        after=config.PERIOD_UNTIL,
+        until=config.PERIOD_UNTIL.replace(year=config.PERIOD_UNTIL.year + 1),
+        identifiers=[c for c in config.IDENTIFIER_COLUMNS if c not in ("order_id", "cust_id")],
     )
-    return stored_table(spark, "clean_order_lines", key, lambda: clean_lines(spark, base, whole_days))
 
 
 def clean_order_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -135,7 +159,7 @@ def order_line_quality_report(spark: SparkSession, base: str) -> DataFrame:
         text.blank_to_null("product_analytic_vertical").alias("vertical"),
     )
     spend_months = tables.read_monthly_spend(spark, base).select("Year", "Month", F.lit(True).alias("has_spend"))
-    spend_months = F.broadcast(spend_months.dropDuplicates(["Year", "Month"]))
+    spend_months = broadcast_if_small(spend_months.dropDuplicates(["Year", "Month"]))
     with_month = parsed.withColumn("Year", cal.year_of("order_ts")).withColumn("Month", cal.month_of("order_ts"))
     with_spend = with_month.join(spend_months, ["Year", "Month"], "left")
     flagged = calendar.flag_special_days(with_spend, tables.read_special_days(spark, base), whole_day_flag=None)

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwise import config
-from spendwise.operators import encoding, features, model
+from spendwise.functions import calendar as cal
+from spendwise.operators import allocation, encoding, features, model
+from spendwise.operators.cleaning import ROW_KEY
 from spendwise.operators.model import ForestParams
-from spendwise.plans.cleaning import stored_clean_lines
+from spendwise.plans.cleaning import clean_lines, stored_clean_lines, stored_vertical_frequency
 from spendwise.session import (
     checkpoint_root,
     code_fingerprint,
@@ -35,33 +37,31 @@ DEFAULT_PARAMS = ForestParams()
 MULTIPLIERS: tuple[float, ...] = (0.0, 0.5, 1.0, 1.5, 2.0)
 
 
-def fit_encodings(spark: SparkSession, clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, list[str], list[str]]:
+def fit_encodings(spark: SparkSession, clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Fit the vertical frequency table and indicator levels, write them to ``folder`` and read them back."""
     encoding.vertical_frequency(clean).write.mode("errorifexists").parquet(f"{folder}/vertical_frequency")
     encoding.encoding_levels(clean).write.mode("errorifexists").parquet(f"{folder}/levels")
-    frequency = spark.read.parquet(f"{folder}/vertical_frequency")
-    levels = spark.read.parquet(f"{folder}/levels")
-    payment, subcategory = artifacts.levels_by_column(levels)
-    return frequency, levels, payment, subcategory
+    return spark.read.parquet(f"{folder}/vertical_frequency"), spark.read.parquet(f"{folder}/levels")
 
 
-def prepare_training_features(spark: SparkSession, base: str, encodings: str | None = None) -> DataFrame:
+def prepare_training_features(
+    spark: SparkSession, base: str, encodings: str | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Ten features and the GMV label for every cleaned line, nulls kept.
 
-    The fitted encodings (vertical frequencies and both level lists) are
-    kept in ``encodings`` (by default a new folder below the checkpoint
-    root) so that scoring can use them.
+    Vertical frequencies are fitted once for the same order lines and kept
+    below the checkpoint root.  If ``encodings`` names a folder, they and
+    the indicator levels are also written there, so that scoring can use
+    them.  Columns of the cleaned lines named in ``keep`` come first.
     """
     clean = stored_clean_lines(spark, base)
-    encodings = encodings or new_run_folder(spark, "encodings")
-    frequency, _, payment, subcategory = fit_encodings(spark, clean, encodings)
+    frequency = fit_encodings(spark, clean, encodings)[0] if encodings else stored_vertical_frequency(spark, base)
     return features.training_features(
         clean,
         tables.read_monthly_spend(spark, base),
         tables.read_special_days(spark, base),
         frequency=artifacts.broadcast_if_small(frequency, artifacts.MAX_BROADCAST_VERTICALS),
-        payment_levels=payment,
-        subcategory_levels=subcategory,
+        keep=keep,
     )
 
 
@@ -88,13 +88,13 @@ def feature_null_report(spark: SparkSession, base: str) -> DataFrame:
 def split_rows(feats: DataFrame, seed: int = config.SEED) -> DataFrame:
     """Rows the model uses, each with its repeatable held-out flag."""
     return model.with_held_out(features.model_ready(feats), seed=seed).select(
-        *config.FEATURES, config.LABEL, "held_out"
+        ROW_KEY, *config.FEATURES, config.LABEL, "held_out"
     )
 
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     """Model rows with ``held_out`` set for about a fifth of them."""
-    return split_rows(prepare_training_features(spark, base))
+    return split_rows(prepare_training_features(spark, base, keep=(ROW_KEY,))).drop(ROW_KEY)
 
 
 TRAINING_TABLES = ("order_lines", "monthly_spend", "special_days")
@@ -118,14 +118,13 @@ def registry_path(spark: SparkSession) -> str:
 def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParams = DEFAULT_PARAMS) -> GmvModel:
     """Fit encodings and forest on ``base`` and write every artifact to ``path``."""
     clean = stored_clean_lines(spark, base)
-    frequency, levels, payment, subcategory = fit_encodings(spark, clean, path)
+    frequency, levels = fit_encodings(spark, clean, path)
     feats = features.training_features(
         clean,
         tables.read_monthly_spend(spark, base),
         tables.read_special_days(spark, base),
         frequency=artifacts.broadcast_if_small(frequency, artifacts.MAX_BROADCAST_VERTICALS),
-        payment_levels=payment,
-        subcategory_levels=subcategory,
+        keep=(ROW_KEY,),
     )
     # Every join of the feature table keeps the row count, so the cleaned
     # lines, already written, give the total without a second feature pass.
@@ -135,7 +134,7 @@ def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParam
 
     rows = artifacts.read_training_rows(spark, path)
     forest = model.fit_forest(rows.where(~F.col("held_out")), params)
-    result = GmvModel(forest, frequency, levels, payment, subcategory, path)
+    result = GmvModel(forest, frequency, levels, path)
     forest.write().save(f"{path}/forest")
 
     train = rows.where(~F.col("held_out"))
@@ -270,7 +269,7 @@ def spend_response_curve(
 
 def score_requests(gmv: GmvModel, requests: DataFrame) -> DataFrame:
     """Predicted GMV for every request, raw and as two-decimal text; no validation."""
-    feats = features.request_features(requests, gmv.frequency_lookup(), gmv.payment_levels, gmv.subcategory_levels)
+    feats = features.request_features(requests, gmv.frequency_lookup())
     scored = model.predict(gmv.forest, feats)
     return scored.select("request_id", "received_at", "prediction", model.prediction_text().alias("prediction_text"))
 
@@ -285,6 +284,33 @@ def score_requests_batch(
     return spark.read.parquet(output)
 
 
+def score_requests_allocated(
+    spark: SparkSession, base: str, output: str | None = None, params: ForestParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Score all requests with the daily spend that was allocated to their month and sub-category.
+
+    The model was trained on that spend; the one that a request supplies is
+    not used.  Predictions are appended to ``output``, which is returned.
+    """
+    gmv = ensure_model(spark, base, params)
+    output = output or new_run_folder(spark, "allocated_predictions")
+    spend = allocation.allocate_spend(clean_lines(spark, base), tables.read_monthly_spend(spark, base))
+    # One row for each month of the period and sub-category.
+    daily = F.broadcast(spend.select(
+        F.col("Year").alias("_year"), F.col("Month").alias("_month"),
+        F.col("product_analytic_sub_category").alias("_sub_category"), "daily_spend_cr",
+    ))
+    requests = tables.read_score_requests(spark, base)
+    same_month = (cal.year_of("order_date") == F.col("_year")) & (cal.month_of("order_date") == F.col("_month"))
+    priced = requests.join(daily, same_month & (F.col("product_analytic_sub_category") == F.col("_sub_category")), "left")
+    feats = features.request_features(priced, gmv.frequency_lookup(), daily_spend=F.col("daily_spend_cr"))
+    scored = model.predict(gmv.forest, feats).select(
+        "request_id", "received_at", features.SPEND_FEATURE, "prediction", model.prediction_text().alias("prediction_text")
+    )
+    artifacts.write_predictions(scored, output)
+    return spark.read.parquet(output)
+
+
 def save_and_reload_model(
     spark: SparkSession, base: str, folder: str | None = None, params: ForestParams = DEFAULT_PARAMS
 ) -> DataFrame:
@@ -303,12 +329,12 @@ def save_and_reload_model(
     keep = [c for c in requests.columns if c not in passthrough]
     before = model.predict(
         gmv.forest,
-        features.request_features(requests, gmv.frequency_lookup(), gmv.payment_levels, gmv.subcategory_levels, keep=keep),
+        features.request_features(requests, gmv.frequency_lookup(), keep=keep),
     ).select(*keep, *passthrough, F.col("prediction").alias("prediction_before"))
     after = model.predict(
         reloaded.forest,
         features.request_features(
-            before, reloaded.frequency_lookup(), reloaded.payment_levels, reloaded.subcategory_levels,
+            before, reloaded.frequency_lookup(),
             keep=[*keep, "prediction_before"],
         ),
     )

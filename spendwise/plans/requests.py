@@ -10,14 +10,15 @@ from spendwise.functions import calendar as cal
 from spendwise.operators import allocation, calendar, encoding, features, validation
 from spendwise.plans import cleaning as cleaning_sql
 from spendwise.plans.allocation import ALLOCATE_SPEND_SQL, VERTICAL_FREQUENCY_SQL
-from spendwise.plans.cleaning import clean_lines, stored_clean_lines
+from spendwise.plans.cleaning import clean_lines, stored_clean_lines, stored_vertical_frequency
 from spendwise.session import new_run_folder
-from spendwise.sources import tables
+from spendwise.sources import artifacts, tables
 
 
 def prepare_request_features(spark: SparkSession, base: str) -> DataFrame:
     """The ten model features of every request, with encodings fitted on the order lines."""
-    frequency = encoding.vertical_frequency(clean_lines(spark, base))
+    # A broadcast table leaves the requests where they are; some verticals have a large share of them.
+    frequency = artifacts.broadcast_if_small(stored_vertical_frequency(spark, base), artifacts.MAX_BROADCAST_VERTICALS)
     return features.request_features(tables.read_score_requests(spark, base), frequency)
 
 
@@ -44,7 +45,7 @@ def quarantine_requests(spark: SparkSession, base: str, output: str | None = Non
 def unseen_request_levels(spark: SparkSession, base: str) -> DataFrame:
     """Request values of vertical, payment type and sub-category the encodings never saw."""
     clean = stored_clean_lines(spark, base)
-    seen_verticals = encoding.vertical_frequency(clean).select(
+    seen_verticals = clean.select(
         F.lit("product_analytic_vertical").alias("field"), F.col("product_analytic_vertical").alias("value")
     )
     seen_payment = clean.select(F.lit("payment_type").alias("field"), F.col("payment_type").alias("value"))
@@ -131,13 +132,13 @@ REQUEST_VIOLATIONS_SQL_EXPR = """list_filter([
     CASE WHEN order_date BETWEEN DATE '2015-07-01' AND DATE '2016-06-30' THEN NULL ELSE 'order_date' END,
     CASE WHEN Month BETWEEN 1 AND 12 THEN NULL ELSE 'Month' END,
     CASE WHEN sla >= 1 THEN NULL ELSE 'sla' END,
-    CASE WHEN product_mrp >= 0 AND isfinite(product_mrp) THEN NULL ELSE 'product_mrp' END,
+    CASE WHEN product_mrp >= 0 AND NOT isnan(product_mrp) THEN NULL ELSE 'product_mrp' END,
     CASE WHEN product_procurement_sla >= 0 THEN NULL ELSE 'product_procurement_sla' END,
     CASE WHEN Special_day_holiday IN (0, 1) THEN NULL ELSE 'Special_day_holiday' END,
     CASE WHEN order_payment_type IN ('Prepaid', 'COD') THEN NULL ELSE 'payment_type' END,
     CASE WHEN product_analytic_sub_category IN ('CameraAccessory', 'HomeAudio', 'GamingAccessory') THEN NULL
          ELSE 'product_analytic_sub_category' END,
-    CASE WHEN Marketing_spend_in_CR >= 0 AND isfinite(Marketing_spend_in_CR) THEN NULL ELSE 'Marketing_spend_in_CR' END
+    CASE WHEN Marketing_spend_in_CR >= 0 AND NOT isnan(Marketing_spend_in_CR) THEN NULL ELSE 'Marketing_spend_in_CR' END
   ], lambda x: x IS NOT NULL)"""
 
 VALIDATE_REQUESTS_SQL = f"""

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import pathlib
 import tempfile
 import uuid
 from collections.abc import Callable
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Largest row count a caller-supplied lookup table may have to be broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,33 +47,49 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
     """Hint a broadcast for ``df`` only after checking that it is small.
 
     Meant for cheap-to-compute lookup tables (a calendar, a spend table,
-    a saved encoding).  Above ``max_rows`` the table is returned unhinted
+    a saved encoding).  Above ``max_rows`` or ``max_bytes`` of text the table is returned unhinted
     and Spark plans a shuffle join, which adaptive execution may still turn
     into a broadcast from runtime statistics.
     """
     # Counting stops after max_rows + 1 rows, so a large table is not read
     # in full just to learn that it is large.
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(sum(texts, F.lit(0))), F.lit(0))).first()
+    return F.broadcast(df) if size[0] <= max_rows and size[1] <= max_bytes else df
 
 
 @functools.lru_cache(maxsize=1)
 def code_fingerprint() -> str:
     """A hash of this package's source, so stored results never outlive the code that made them."""
+    sources = source_files(resources.files(__package__))
+    if not sources:
+        raise RuntimeError(f"the source of {__package__} cannot be read, so stored results cannot be told apart")
     digest = hashlib.sha1()
-    root = pathlib.Path(__file__).resolve().parent
-    for path in sorted(root.rglob("*.py")):
-        digest.update(str(path.relative_to(root)).encode("utf-8"))
-        digest.update(path.read_bytes())
+    for name, content in sorted(sources):
+        digest.update(name.encode("utf-8"))
+        digest.update(content)
     return digest.hexdigest()[:12]
 
 
+def source_files(folder: Traversable, prefix: str = "") -> list[tuple[str, bytes]]:
+    """Name and content of each Python file below ``folder``, which may lie inside a zip file."""
+    found: list[tuple[str, bytes]] = []
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            found += source_files(entry, f"{prefix}{entry.name}/")
+        elif entry.name.endswith(".py"):
+            found.append((prefix + entry.name, entry.read_bytes()))
+    return found
+
+
 def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A hash of the path, length and modification time of every Parquet file below ``paths``.
+    """A hash of the path, length and modification time of every data file below ``paths``.
 
     The listing comes from Spark's ``binaryFile`` source without reading
     file contents and is folded into one number in Spark, so it costs one
@@ -81,11 +100,12 @@ def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         files = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet")
             .load(path)
             .select("path", "length", "modificationTime")
         )
         value = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+        if value is None:
+            raise FileNotFoundError(f"no data files at {path}")
         digest.update(f"{path}:{value};".encode("utf-8"))
     return digest.hexdigest()[:16]
 

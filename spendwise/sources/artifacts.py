@@ -19,9 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spendwise import config
 from spendwise.session import broadcast_if_small
 
 # Vertical frequency tables above this many rows are joined with a shuffle.
@@ -35,34 +33,12 @@ class GmvModel:
     forest: PipelineModel
     frequency: DataFrame
     levels: DataFrame
-    payment_levels: list[str]
-    subcategory_levels: list[str]
     path: str | None = None
 
     def frequency_lookup(self) -> DataFrame:
         return broadcast_if_small(self.frequency, MAX_BROADCAST_VERTICALS)
 
 
-def levels_by_column(levels: DataFrame) -> tuple[list[str], list[str]]:
-    """Which indicator levels of payment type and sub-category were fitted.
-
-    Only the levels the model has indicator features for are read on the
-    driver (at most one row per indicator), however many distinct values
-    the columns had.
-    """
-    wanted = [
-        *[("payment_type", lvl) for lvl in config.PAYMENT_INDICATORS],
-        *[("product_analytic_sub_category", lvl) for lvl in config.SUBCATEGORY_INDICATORS],
-    ]
-    match = F.lit(False)
-    for column, level in wanted:
-        match = match | ((F.col("column") == column) & (F.col("level") == level))
-    rows = levels.where(match).orderBy("column", "position").collect()
-    payment = [r["level"] for r in rows if r["column"] == "payment_type"]
-    subcategory = [r["level"] for r in rows if r["column"] == "product_analytic_sub_category"]
-    return payment, subcategory
-
-
 def save_model(model: GmvModel, path: str) -> None:
     model.forest.write().save(f"{path}/forest")
     model.frequency.write.mode("errorifexists").parquet(f"{path}/vertical_frequency")
@@ -87,8 +63,7 @@ def load_model(spark: SparkSession, path: str, reuse: bool = True) -> GmvModel:
     forest = PipelineModel.load(f"{path}/forest")
     frequency = spark.read.parquet(f"{path}/vertical_frequency")
     levels = spark.read.parquet(f"{path}/levels")
-    payment, subcategory = levels_by_column(levels)
-    loaded = GmvModel(forest, frequency, levels, payment, subcategory, path)
+    loaded = GmvModel(forest, frequency, levels, path)
     _LOADED[key] = loaded
     return loaded
 

@@ -1,8 +1,8 @@
 """Declared schemas and readers for the four input tables.
 
 Each reader takes the folder that holds ``<name>.parquet`` and applies a
-declared schema, so a file with a drifting or missing column fails early
-instead of producing silently mistyped data.  Parquet binds columns by
+declared schema.  Spark would fill a column that the files lack with nulls,
+so the columns are compared first and a missing one raises an error.  Parquet binds columns by
 name, and only the columns a query uses are read.
 """
 
@@ -78,6 +78,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Names that exports give to a declared column.
+ALIASES = {"order_payment_type": "s1_fact.order_payment_type"}
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path`` in the declared schema; ``ValueError`` if it lacks a column."""
+    found = set(spark.read.parquet(path).columns)
+    names = {f.name: f.name if f.name in found else ALIASES.get(f.name, f.name) for f in schema}
+    missing = [name for name, stored in names.items() if stored not in found]
+    if missing:
+        raise ValueError(f"table at {path} lacks columns: {missing}")
+    stored = T.StructType([T.StructField(names[f.name], f.dataType) for f in schema])
+    return spark.read.schema(stored).parquet(path).toDF(*schema.names)
+
+
 def rename_payment_column(df: DataFrame) -> DataFrame:
     """Call the payment column ``payment_type``, whichever export name it has."""
     for source_name in ("order_payment_type", "s1_fact.order_payment_type"):
@@ -88,21 +103,21 @@ def rename_payment_column(df: DataFrame) -> DataFrame:
 
 def read_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """Raw order lines with the payment column named ``payment_type``."""
-    df = spark.read.schema(ORDER_LINES_SCHEMA).parquet(table_path(base, "order_lines"))
+    df = read_declared(spark, table_path(base, "order_lines"), ORDER_LINES_SCHEMA)
     return rename_payment_column(df)
 
 
 def read_monthly_spend(spark: SparkSession, base: str) -> DataFrame:
     """Marketing spend per calendar month, in crore."""
-    return spark.read.schema(MONTHLY_SPEND_SCHEMA).parquet(table_path(base, "monthly_spend"))
+    return read_declared(spark, table_path(base, "monthly_spend"), MONTHLY_SPEND_SCHEMA)
 
 
 def read_special_days(spark: SparkSession, base: str) -> DataFrame:
     """Sale events, each a range of whole calendar days."""
-    return spark.read.schema(SPECIAL_DAYS_SCHEMA).parquet(table_path(base, "special_days"))
+    return read_declared(spark, table_path(base, "special_days"), SPECIAL_DAYS_SCHEMA)
 
 
 def read_score_requests(spark: SparkSession, base: str) -> DataFrame:
     """Scoring requests with the payment column named ``payment_type``."""
-    df = spark.read.schema(SCORE_REQUESTS_SCHEMA).parquet(table_path(base, "score_requests"))
+    df = read_declared(spark, table_path(base, "score_requests"), SCORE_REQUESTS_SCHEMA)
     return rename_payment_column(df)

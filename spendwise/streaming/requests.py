@@ -8,7 +8,7 @@ distinct-request count de-duplicates (hour, request_id) pairs in state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,11 @@ from spendwise.streaming import common
 from spendwise.streaming.common import StreamOptions
 
 
+def start_of_hour(c: str) -> Column:
+    """The local time ``c`` without minutes and seconds; truncating it would go through the session's time zone."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def score_requests_stream(
     spark: SparkSession,
     gmv: GmvModel,
@@ -37,7 +42,7 @@ def score_requests_stream(
     raw = common.read_stream(spark, source, SCORE_REQUESTS_SCHEMA, options)
     checked = validation.validate_requests(raw.drop(common.ROW_TAG))
     valid = checked.where(F.col("is_valid")).drop("violations", "is_valid")
-    feats = features.request_features(valid, gmv.frequency_lookup(), gmv.payment_levels, gmv.subcategory_levels)
+    feats = features.request_features(valid, gmv.frequency_lookup())
     scored = model.predict(gmv.forest, feats).select(
         "request_id", "received_at", "prediction", model.prediction_text().alias("prediction_text")
     )
@@ -64,7 +69,7 @@ def request_monitoring_stream(
     """
     common.use_rocksdb_state(spark)
     raw = common.read_stream(spark, source, SCORE_REQUESTS_SCHEMA, options)
-    hourly = validation.validate_requests(raw).withColumn("hour", F.date_trunc("hour", F.col("received_at")))
+    hourly = validation.validate_requests(raw).withColumn("hour", start_of_hour("received_at"))
     counts = hourly.groupBy("hour").agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if("is_valid").alias("valid"),
