@@ -205,7 +205,8 @@ def test_stored_clean_lines_are_written_once(spark, tables_dir):
     first = cleaning.stored_clean_lines(spark, folder)
     again = cleaning.stored_clean_lines(spark, folder)
     assert first.inputFiles() == again.inputFiles()
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, cleaning.clean_order_lines(spark, folder).collect()))
+    lines = first.drop("row_key").collect()
+    assert sorted(map(tuple, lines)) == sorted(map(tuple, cleaning.clean_order_lines(spark, folder).collect()))
     extra = spark.read.parquet(f"{folder}/order_lines.parquet").limit(1)
     extra.write.mode("append").parquet(f"{folder}/order_lines.parquet")
     assert cleaning.stored_clean_lines(spark, folder).inputFiles() != first.inputFiles()
