@@ -37,7 +37,7 @@ def stored_clean_lines(spark: SparkSession, base: str, whole_days: bool = False)
 
 def order_lines_key(spark: SparkSession, base: str) -> str:
     """Changes with the order lines of ``base`` and with this package's code."""
-    path = tables.table_path(base, "order_lines")
+    path = tables.order_lines_path(spark, base)
     place = hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
     return f"{place}-{file_fingerprint(spark, [path])}-{code_fingerprint()}"
 
@@ -186,23 +186,23 @@ def order_line_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_gmv_loss(spark: SparkSession, base: str) -> DataFrame:
-    """Per month, lines and GMV before and after de-duplication."""
-    raw = tables.read_order_lines(spark, base)
-    ts = text.parse_timestamp("order_date")
-    checked = raw.where(cleaning.passes_row_checks()).select(
-        cal.year_of(ts).alias("Year"), cal.month_of(ts).alias("Month"), text.parse_decimal("gmv").alias("gmv")
-    )
-    before = checked.groupBy("Year", "Month").agg(
-        F.count(F.lit(1)).alias("rows_all"), F.sum("gmv").alias("gmv_all")
-    )
-    clean = cleaning.clean_order_lines(raw)
-    after = clean.groupBy(cal.year_of("order_ts").alias("Year"), cal.month_of("order_ts").alias("Month")).agg(
-        F.count(F.lit(1)).alias("rows_clean"), F.sum("gmv").alias("gmv_clean")
+    """Per month, lines and GMV before and after de-duplication.
+
+    Repeats are counted while they are removed, so the lines are read once.
+    """
+    copies = (
+        tables.read_order_lines(spark, base)
+        .where(cleaning.passes_row_checks())
+        .groupBy(*config.DEDUP_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
-    return before.join(after, ["Year", "Month"], "left").select(
-        "Year", "Month", "rows_all", "gmv_all",
-        F.coalesce(F.col("rows_clean"), F.lit(0)).cast("bigint").alias("rows_clean"),
-        F.coalesce(F.col("gmv_clean"), F.lit(0.0)).alias("gmv_clean"),
+    ts = text.parse_timestamp("order_date")
+    gmv = text.parse_decimal("gmv")
+    return copies.groupBy(cal.year_of(ts).alias("Year"), cal.month_of(ts).alias("Month")).agg(
+        F.sum("copies").alias("rows_all"),
+        F.sum(gmv * F.col("copies")).alias("gmv_all"),
+        F.count(F.lit(1)).alias("rows_clean"),
+        F.sum(gmv).alias("gmv_clean"),
     )
 
 

@@ -87,9 +87,7 @@ def feature_null_report(spark: SparkSession, base: str) -> DataFrame:
 
 def split_rows(feats: DataFrame, seed: int = config.SEED) -> DataFrame:
     """Rows the model uses, each with its repeatable held-out flag."""
-    return model.with_held_out(features.model_ready(feats), seed=seed).select(
-        ROW_KEY, *config.FEATURES, config.LABEL, "held_out"
-    )
+    return model.with_held_out(features.model_ready(feats), seed=seed)
 
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
@@ -97,9 +95,6 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     return split_rows(prepare_training_features(spark, base, keep=(ROW_KEY,))).drop(ROW_KEY)
 
 
-TRAINING_TABLES = ("order_lines", "monthly_spend", "special_days")
-
-
 def model_key(spark: SparkSession, base: str, params: ForestParams = DEFAULT_PARAMS) -> str:
     """Registry key of the model trained on the current files of ``base`` with ``params``.
 
@@ -107,7 +102,8 @@ def model_key(spark: SparkSession, base: str, params: ForestParams = DEFAULT_PAR
     registered model is never reused for other data or other code.
     """
     digest = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    files = file_fingerprint(spark, [tables.table_path(base, t) for t in TRAINING_TABLES])
+    lookups = [tables.table_path(base, name) for name in ("monthly_spend", "special_days")]
+    files = file_fingerprint(spark, [tables.order_lines_path(spark, base), *lookups])
     return f"{digest}-{files}-{code_fingerprint()}-{params.key()}"
 
 
@@ -124,7 +120,7 @@ def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParam
         tables.read_monthly_spend(spark, base),
         tables.read_special_days(spark, base),
         frequency=artifacts.broadcast_if_small(frequency, artifacts.MAX_BROADCAST_VERTICALS),
-        keep=(ROW_KEY,),
+        keep=(ROW_KEY, "order_ts"),
     )
     # Every join of the feature table keeps the row count, so the cleaned
     # lines, already written, give the total without a second feature pass.
@@ -284,6 +280,20 @@ def score_requests_batch(
     return spark.read.parquet(output)
 
 
+def with_allocated_spend(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:
+    """``requests`` with ``daily_spend_cr``, the daily spend allocated to their month and sub-category, or null."""
+    spend = allocation.allocate_spend(clean_lines(spark, base), tables.read_monthly_spend(spark, base))
+    # One row for each month of the period and sub-category.
+    daily = F.broadcast(spend.select(
+        F.col("Year").alias("_year"), F.col("Month").alias("_month"),
+        F.col("product_analytic_sub_category").alias("_sub_category"), "daily_spend_cr",
+    ))
+    same_month = (cal.year_of("order_date") == F.col("_year")) & (cal.month_of("order_date") == F.col("_month"))
+    return requests.join(
+        daily, same_month & (F.col("product_analytic_sub_category") == F.col("_sub_category")), "left"
+    ).drop("_year", "_month", "_sub_category")
+
+
 def score_requests_allocated(
     spark: SparkSession, base: str, output: str | None = None, params: ForestParams = DEFAULT_PARAMS
 ) -> DataFrame:
@@ -294,15 +304,7 @@ def score_requests_allocated(
     """
     gmv = ensure_model(spark, base, params)
     output = output or new_run_folder(spark, "allocated_predictions")
-    spend = allocation.allocate_spend(clean_lines(spark, base), tables.read_monthly_spend(spark, base))
-    # One row for each month of the period and sub-category.
-    daily = F.broadcast(spend.select(
-        F.col("Year").alias("_year"), F.col("Month").alias("_month"),
-        F.col("product_analytic_sub_category").alias("_sub_category"), "daily_spend_cr",
-    ))
-    requests = tables.read_score_requests(spark, base)
-    same_month = (cal.year_of("order_date") == F.col("_year")) & (cal.month_of("order_date") == F.col("_month"))
-    priced = requests.join(daily, same_month & (F.col("product_analytic_sub_category") == F.col("_sub_category")), "left")
+    priced = with_allocated_spend(spark, base, tables.read_score_requests(spark, base))
     feats = features.request_features(priced, gmv.frequency_lookup(), daily_spend=F.col("daily_spend_cr"))
     scored = model.predict(gmv.forest, feats).select(
         "request_id", "received_at", features.SPEND_FEATURE, "prediction", model.prediction_text().alias("prediction_text")

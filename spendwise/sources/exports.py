@@ -1,40 +1,31 @@
-"""Reader for order-line CSV exports.
+"""Reader for CSV exports.
 
 Exports carry a header line, quote text with inner quotes doubled, and
 write a null as an empty unquoted field (an empty text is ``""``).  Column
-order varies between export jobs, so columns are bound by header name:
-the header is read once, the declared types are arranged in header order,
-and Spark checks every file's header against that schema
-(``enforceSchema=false``), failing on a file whose header differs.
+order varies between export jobs, so each file's columns are bound by its
+own header: one pass over the lines finds the headers, and files that share
+one are then parsed together, with the declared types in header order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendwise.sources.tables import ORDER_LINES_SCHEMA, rename_payment_column
-
 # Marker given to Spark as the null token.  An unquoted empty field reads
 # as this marker and so as null, while a quoted empty field stays an
 # empty text.  No export writes the marker itself.
 NULL_MARKER = "\u0000<null>\u0000"
 
-# Export names of the payment column.
-PAYMENT_ALIASES = ("order_payment_type", "s1_fact.order_payment_type")
-
 
-def _declared_types() -> dict[str, T.DataType]:
-    types = {f.name: f.dataType for f in ORDER_LINES_SCHEMA.fields}
-    for alias in PAYMENT_ALIASES:
-        types[alias] = T.StringType()
-    return types
-
-
-def _options(reader, mode: str):
+def _options(reader, mode: str, multi_line: bool):
     return (
         reader.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
@@ -42,22 +33,60 @@ def _options(reader, mode: str):
     )
 
 
-def read_order_lines_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
-    """Order lines from CSV exports at ``path``, in the declared schema.
+def files_by_header(spark: SparkSession, path: str, names: list[str]) -> list[list[str]]:
+    """The files at ``path``, those with the same header line together.
 
-    Extra header columns are ignored; a missing required column raises
+    A header is a line that lists all of ``names``.  Files without such a
+    line come together as well.  Only file names reach the driver.
+    """
+    line = F.col("value")
+    fields = F.split(F.translate(line, '"\r', ""), ",")
+    # The first test is cheap and rules out nearly every other line.
+    is_header = line.contains(names[0]) & (F.size(F.array_except(F.array(*map(F.lit, names)), fields)) == 0)
+    headers = (
+        spark.read.text(path)
+        .select(F.col("_metadata.file_path").alias("file"), F.when(is_header, line).alias("header"))
+        .groupBy("file")
+        .agg(F.max("header").alias("header"))
+    )
+    groups = headers.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).orderBy("header")
+    return [[unquote(file) for file in row["files"]] for row in groups.collect()]
+
+
+def read_csv_exports(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    aliases: Mapping[str, str],
+    mode: str = "FAILFAST",
+    multi_line: bool = True,
+) -> DataFrame:
+    """All CSV exports at ``path``, in the declared ``schema``.
+
+    ``aliases`` names other headings that declared columns may have.  Extra
+    columns are ignored; a file that lacks a required one raises
     ``ValueError``.  With the default ``FAILFAST`` mode a value that does
     not fit its declared type fails the job instead of turning into null.
+
+    Texts may hold line breaks, so each file is read by one task.  Where
+    they never do, ``multi_line=False`` lets Spark split large files.
     """
-    header = _options(spark.read, mode).csv(path).columns
-    types = _declared_types()
-    payment = [c for c in header if c in PAYMENT_ALIASES]
-    required = [f.name for f in ORDER_LINES_SCHEMA.fields if f.name != "order_payment_type"]
-    missing = [c for c in required if c not in header] + ([] if payment else ["order_payment_type"])
-    if missing:
-        raise ValueError(f"order-line export at {path} lacks columns: {missing}")
-    schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
-    df = _options(spark.read.schema(schema), mode).option("enforceSchema", False).csv(path)
-    df = df.withColumnRenamed(payment[0], "order_payment_type") if payment[0] != "order_payment_type" else df
-    ordered = df.select(*[f"`{f.name}`" for f in ORDER_LINES_SCHEMA.fields])
-    return rename_payment_column(ordered)
+    groups = files_by_header(spark, path, [f.name for f in schema if f.name not in aliases])
+    if not groups:
+        raise ValueError(f"no CSV export at {path}")
+    parts = []
+    for files in groups:
+        header = _options(spark.read, mode, multi_line).csv(files[0]).columns
+        stored = {f.name: f.name if f.name in header else aliases.get(f.name, f.name) for f in schema}
+        missing = [name for name, heading in stored.items() if heading not in header]
+        if missing:
+            raise ValueError(f"CSV export {files[0]} lacks columns: {missing}")
+        types = {stored[f.name]: f.dataType for f in schema}
+        in_order = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+        # Spark also compares each file's header with this schema.
+        df = _options(spark.read.schema(in_order), mode, multi_line).option("enforceSchema", False).csv(files)
+        parts.append(df.select(*[F.col(f"`{heading}`").alias(name) for name, heading in stored.items()]))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionAll(part)
+    return result

@@ -1,16 +1,20 @@
-"""Declared schemas and readers for the four input tables.
+"""Declared schemas and readers for the input tables.
 
 Each reader takes the folder that holds ``<name>.parquet`` and applies a
 declared schema.  Spark would fill a column that the files lack with nulls,
 so the columns are compared first and a missing one raises an error.  Parquet binds columns by
-name, and only the columns a query uses are read.
+name, and only the columns a query uses are read.  Order lines may also come
+as CSV exports, in a folder ``order_lines.csv``.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spendwise.sources.exports import read_csv_exports
+
 ORDER_LINES_SCHEMA = T.StructType(
     [
         T.StructField("fsn_id", T.StringType()),
@@ -72,6 +76,15 @@ SCORE_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+REQUEST_ORDERS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("request_id", T.StringType()),
+        T.StructField("units", T.IntegerType()),
+        T.StructField("gmv", T.DoubleType()),
+    ]
+)
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under ``base``."""
@@ -101,10 +114,31 @@ def rename_payment_column(df: DataFrame) -> DataFrame:
     return df
 
 
+def order_lines_path(spark: SparkSession, base: str) -> str:
+    """Where the order lines of ``base`` are: ``order_lines.csv`` if there is such a folder, else the Parquet table."""
+    exports = f"{base.rstrip('/')}/order_lines.csv"
+    try:
+        spark.read.text(exports)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return table_path(base, "order_lines")
+    return exports
+
+
+def read_order_lines_csv(
+    spark: SparkSession, path: str, mode: str = "FAILFAST", multi_line: bool = True
+) -> DataFrame:
+    """Raw order lines from the CSV exports at ``path``, each file bound by its own header."""
+    return rename_payment_column(read_csv_exports(spark, path, ORDER_LINES_SCHEMA, ALIASES, mode, multi_line))
+
+
 def read_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """Raw order lines with the payment column named ``payment_type``."""
-    df = read_declared(spark, table_path(base, "order_lines"), ORDER_LINES_SCHEMA)
-    return rename_payment_column(df)
+    path = order_lines_path(spark, base)
+    if path.endswith(".csv"):
+        return read_order_lines_csv(spark, path)
+    return rename_payment_column(read_declared(spark, path, ORDER_LINES_SCHEMA))
 
 
 def read_monthly_spend(spark: SparkSession, base: str) -> DataFrame:
@@ -121,3 +155,8 @@ def read_score_requests(spark: SparkSession, base: str) -> DataFrame:
     """Scoring requests with the payment column named ``payment_type``."""
     df = read_declared(spark, table_path(base, "score_requests"), SCORE_REQUESTS_SCHEMA)
     return rename_payment_column(df)
+
+
+def read_request_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines that followed from scoring requests."""
+    return read_declared(spark, table_path(base, "request_orders"), REQUEST_ORDERS_SCHEMA)

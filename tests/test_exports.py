@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spendwise.sources import exports, tables
+from spendwise.sources import tables
 
 HEADER = [
     "gmv", "order_payment_type", "product_analytic_sub_category", "fsn_id", "order_date", "order_id",
@@ -36,8 +38,8 @@ LINE_3 = '" 12 ","prepaid","GamingAccessory","P3","2016-02-30",5,6,2,,,0,9,"0000
 
 def test_reads_by_header_name(spark, tables_dir):
     _write(f"{tables_dir}/csv", HEADER, [LINE_1, LINE_2, LINE_3])
-    rows = sorted(exports.read_order_lines_csv(spark, f"{tables_dir}/csv").collect(), key=lambda r: r.order_id)
-    df = exports.read_order_lines_csv(spark, f"{tables_dir}/csv")
+    rows = sorted(tables.read_order_lines_csv(spark, f"{tables_dir}/csv").collect(), key=lambda r: r.order_id)
+    df = tables.read_order_lines_csv(spark, f"{tables_dir}/csv")
     assert df.columns == list(tables.ORDER_LINE_COLUMNS)
     first, second, third = rows
     assert first.gmv == "1,299" and first.payment_type == "COD " and first.cust_id == -7
@@ -47,18 +49,41 @@ def test_reads_by_header_name(spark, tables_dir):
     assert third.gmv == " 12 " and third.product_analytic_vertical == "Pad " and third.deliverybdays is None
 
 
+def test_each_file_has_its_own_header(spark, tables_dir):
+    _write(f"{tables_dir}/two kinds", HEADER, [LINE_1])
+    other = ["s1_fact.order_payment_type" if h == "order_payment_type" else h for h in reversed(HEADER[:-1])]
+    _write(
+        f"{tables_dir}/two kinds", [f'"{h}"' for h in other],
+        ['5,1299.0,"Tripod","Camera","Electronics","560001",12,3,"1","1",1,8,7,"2016-01-16","P9","HomeAudio","Prepaid","70"'],
+        "part-1.csv",
+    )
+    for multi_line in (True, False):
+        rows = tables.read_order_lines_csv(spark, f"{tables_dir}/two kinds", multi_line=multi_line).collect()
+        found = {r.fsn_id: (r.payment_type, r.gmv, r.order_item_id, r.product_mrp) for r in rows}
+        assert found == {"P1": ("COD ", "1,299", 2, 1299.0), "P9": ("Prepaid", "70", 8, 1299.0)}
+
+
+def test_large_file_is_split_where_texts_hold_no_line_breaks(spark, tables_dir):
+    _write(f"{tables_dir}/large", HEADER, [LINE_1] * 3000)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        lines = tables.read_order_lines_csv(spark, f"{tables_dir}/large", multi_line=False)
+        tasks = lines.select(F.spark_partition_id()).distinct().count()
+        assert tasks > 1 and lines.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_missing_column_fails(spark, tables_dir):
     header = [h for h in HEADER if h != "sla"]
     _write(f"{tables_dir}/csv", header, [])
     with pytest.raises(ValueError, match="sla"):
-        exports.read_order_lines_csv(spark, f"{tables_dir}/csv")
+        tables.read_order_lines_csv(spark, f"{tables_dir}/csv")
 
 
 def test_round_trip_of_real_table(spark, sf0001, tables_dir):
     raw = spark.read.parquet(f"{sf0001}/order_lines.parquet")
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
     def field(f):
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
@@ -69,6 +94,6 @@ def test_round_trip_of_real_table(spark, sf0001, tables_dir):
     lines = raw.select(F.concat_ws(",", *[field(f) for f in fields]).alias("value"))
     header = spark.createDataFrame([(",".join(f.name for f in fields),)], "value string")
     header.union(lines).coalesce(1).write.text(f"{tables_dir}/export")
-    back = exports.read_order_lines_csv(spark, f"{tables_dir}/export")
+    back = tables.read_order_lines_csv(spark, f"{tables_dir}/export")
     original = tables.read_order_lines(spark, sf0001)
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
