@@ -10,6 +10,10 @@
 On a cluster, ship the package with ``--py-files`` and submit this file:
 ``spark-submit --py-files spendwise.zip spendwise/__main__.py train --input ...``.
 
+Order lines are read from ``order_lines.parquet`` in the input folder, or from
+CSV exports in ``order_lines.csv`` there.  ``clean`` takes another period with
+``--after`` and ``--until``, given as ``2016-06-30`` or ``2016-06-30T12:00:00``.
+
 Batch outputs are appended as Parquet; streams keep their checkpoints
 below the output folder and process what has arrived, then stop.
 """
@@ -17,10 +21,14 @@ below the output folder and process what has arrived, then stop.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from spendwise.plans import allocation, cleaning, model
+from spendwise import config
+from spendwise.operators.cleaning import clean_order_lines
+from spendwise.plans import allocation, model
+from spendwise.sources.tables import read_order_lines
 from spendwise.streaming import order_lines, requests
 from spendwise.streaming.common import StreamOptions
 
@@ -32,6 +40,10 @@ def _parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name)
         p.add_argument("--input", required=True, help="folder with the input tables")
         p.add_argument("--output", required=True, help="Parquet table to append to")
+        if name == "clean":
+            moment = dt.datetime.fromisoformat
+            p.add_argument("--after", type=moment, default=config.PERIOD_AFTER, help="keep orders after this time")
+            p.add_argument("--until", type=moment, default=config.PERIOD_UNTIL, help="and not after this one")
     p = sub.add_parser("train")
     p.add_argument("--input", required=True)
     p.add_argument("--retrain", action="store_true", help="fit again even if a model is registered")
@@ -50,7 +62,8 @@ def _parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "clean":
-        cleaning.clean_order_lines(spark, args.input).write.mode("append").parquet(args.output)
+        lines = read_order_lines(spark, args.input)
+        clean_order_lines(lines, after=args.after, until=args.until).write.mode("append").parquet(args.output)
     elif args.command == "allocate":
         allocation.allocate_spend(spark, args.input).write.mode("append").parquet(args.output)
     elif args.command == "train":

@@ -150,26 +150,39 @@ def clean_order_lines(
     )
 
 
-def rejection_reason(subcategories: Sequence[str] = config.MODELLED_SUBCATEGORIES) -> Column:
+def rejection_reason(
+    subcategories: Sequence[str] = config.MODELLED_SUBCATEGORIES,
+    after: dt.datetime = config.PERIOD_AFTER,
+    until: dt.datetime = config.PERIOD_UNTIL,
+) -> Column:
     """The first check a raw line fails, or null when it passes them all."""
     ts = text.parse_timestamp("order_date")
     return (
         F.when(~F.coalesce(in_subcategories(subcategories), F.lit(False)), F.lit("subcategory"))
         .when(text.parse_decimal("gmv").isNull(), F.lit("gmv"))
         .when(ts.isNull(), F.lit("order_date"))
-        .when(~in_period(ts), F.lit("period"))
+        .when(~in_period(ts, after, until), F.lit("period"))
     )
 
 
-def quarantine_order_lines(raw: DataFrame) -> DataFrame:
+def quarantine_order_lines(
+    raw: DataFrame, after: dt.datetime = config.PERIOD_AFTER, until: dt.datetime = config.PERIOD_UNTIL
+) -> DataFrame:
     """Raw lines that cleaning rejects, all columns kept, with the first reason."""
-    return raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    return raw.withColumn("reason", rejection_reason(after=after, until=until)).where(F.col("reason").isNotNull())
 
 
-def passes_row_checks(subcategories: Sequence[str] = config.MODELLED_SUBCATEGORIES) -> Column:
+def passes_row_checks(
+    subcategories: Sequence[str] = config.MODELLED_SUBCATEGORIES,
+    after: dt.datetime = config.PERIOD_AFTER,
+    until: dt.datetime = config.PERIOD_UNTIL,
+) -> Column:
     """True when a raw line passes the sub-category, GMV, date and period checks."""
     ts = text.parse_timestamp("order_date")
     return F.coalesce(
-        in_subcategories(subcategories) & text.parse_decimal("gmv").isNotNull() & ts.isNotNull() & in_period(ts),
+        in_subcategories(subcategories)
+        & text.parse_decimal("gmv").isNotNull()
+        & ts.isNotNull()
+        & in_period(ts, after, until),
         F.lit(False),
     )
