@@ -9,6 +9,8 @@ as CSV exports, in a folder ``order_lines.csv``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -95,14 +97,18 @@ def table_path(base: str, name: str) -> str:
 ALIASES = {"order_payment_type": "s1_fact.order_payment_type"}
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path`` in the declared schema; ``ValueError`` if it lacks a column."""
-    found = set(spark.read.parquet(path).columns)
+def stored_schema(found: Collection[str], path: str, schema: T.StructType) -> T.StructType:
+    """``schema`` under the names that the files at ``path`` use; ``ValueError`` if they lack a column."""
     names = {f.name: f.name if f.name in found else ALIASES.get(f.name, f.name) for f in schema}
     missing = [name for name, stored in names.items() if stored not in found]
     if missing:
         raise ValueError(f"table at {path} lacks columns: {missing}")
-    stored = T.StructType([T.StructField(names[f.name], f.dataType) for f in schema])
+    return T.StructType([T.StructField(names[f.name], f.dataType) for f in schema])
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path`` in the declared schema; ``ValueError`` if it lacks a column."""
+    stored = stored_schema(spark.read.parquet(path).columns, path, schema)
     return spark.read.schema(stored).parquet(path).toDF(*schema.names)
 
 

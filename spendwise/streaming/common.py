@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from spendwise.sources.tables import rename_payment_column
+from spendwise.sources.tables import rename_payment_column, stored_schema
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -54,15 +55,25 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, options: S
     """Stream files at ``path`` with a declared schema.
 
     Each row gets ``_row_tag``, a hash of its file and position in the
-    file, which is the same whenever the row is read again.
+    file, which is the same whenever the row is read again.  Parquet files
+    that are there at the start must have all declared columns, or
+    ``ValueError`` is raised.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    stored = schema
+    if fmt == "parquet":
+        try:
+            stored = stored_schema(spark.read.parquet(path).columns, path, schema)
+        except AnalysisException as error:
+            # Nothing has arrived yet.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+    reader = spark.readStream.schema(stored).format(fmt)
     if options.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", options.max_files_per_trigger)
     df = reader.load(path)
-    position = F.col("_metadata.row_index") if fmt == "parquet" else F.xxhash64(*[F.col(c) for c in df.columns])
+    position = F.col("_metadata.row_index") if fmt == "parquet" else F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     df = df.withColumn(ROW_TAG, F.xxhash64(F.col("_metadata.file_path"), position))
-    return rename_payment_column(df)
+    return rename_payment_column(df.toDF(*schema.names, ROW_TAG))
 
 
 def distinct_stream(df: DataFrame, keys: list[str], salts: int) -> DataFrame:

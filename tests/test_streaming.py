@@ -135,3 +135,20 @@ def test_hot_group_of_copies(spark, tables_dir, salts):
     streamed = spark.read.parquet(f"{run}/clean")
     assert _same(streamed, cleaning.clean_order_lines(spark, folder))
     assert streamed.where(F.col("product_analytic_vertical") == "HotItem").count() == 1
+
+
+def test_stream_compares_columns(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    lines = spark.read.parquet(f"{sf0001}/order_lines.parquet")
+    lines.withColumnRenamed("order_payment_type", "s1_fact.order_payment_type").write.parquet(f"{run}/other-name/part")
+    for q in order_lines.clean_order_lines_stream(
+        spark, f"{run}/other-name/*", f"{run}/clean", f"{run}/quarantine", f"{run}/checkpoint", OPTIONS
+    ):
+        q.awaitTermination()
+    assert _same(spark.read.parquet(f"{run}/clean"), cleaning.clean_order_lines(spark, sf0001))
+
+    lines.drop("sla").write.parquet(f"{run}/lacking/part")
+    with pytest.raises(ValueError, match="sla"):
+        order_lines.clean_order_lines_stream(
+            spark, f"{run}/lacking/*", f"{run}/clean-2", f"{run}/quarantine-2", f"{run}/checkpoint-2", OPTIONS
+        )
