@@ -27,6 +27,7 @@ TRIES = 16
 DEPTH = 8  # hashes in a signature of one trie
 BLOCK_DOCS = 256
 BLOCK_WORDS = 1 << 20
+MOST_BLOCKS = 32  # a chain of shared prefixes over more blocks is taken apart again
 
 
 def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -64,20 +65,58 @@ def sketches(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), work, "doc_id long,digest binary,shingles long,signature binary")
 
 
+def in_blocks(groups: DataFrame) -> DataFrame:
+    """``groups`` (``doc_id``, ``shingles``, ``group``) with the number of blocks that each group is cut into."""
+    size = groups.groupBy("group").agg(F.count("*").alias("n"), F.sum("shingles").alias("words"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("words") / BLOCK_WORDS)).cast("int")
+    size = size.select("group", blocks.alias("blocks"))
+    return join_salted(groups, size, "group", "doc_id", hot_values(groups, "group"), "inner")
+
+
 def candidate_groups(texts: DataFrame, length: int) -> DataFrame:
-    """``node`` and ``component`` of texts linked by a shared prefix of ``length`` hashes in any trie."""
+    """Groups of texts such that any two that share a prefix of ``length`` hashes in a trie are in one.
+
+    Texts that chains of shared prefixes connect form one group, so that near
+    copies are compared once and not in every trie.  In a large corpus a
+    chain can run on through unrelated texts.  One that fills more than
+    ``MOST_BLOCKS`` blocks is therefore replaced by the texts of each prefix,
+    where prefixes with the same texts are one group.
+
+    Returns ``doc_id``, ``digest``, ``group``, ``blocks`` and ``groups`` (all
+    groups of the text).
+    """
     start = F.col("trie") * (4 * DEPTH) + 1
     leaves = texts.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TRIES - 1))).alias("trie")).select(
         "doc_id", F.xxhash64("trie", F.col("signature").substr(start, F.lit(4 * length))).alias("prefix")
     )
     leaves = stored(leaves, "trie-leaves")
-    shared = leaves.groupBy("prefix").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    linked = join_salted(leaves, shared.drop("n"), "prefix", "doc_id", hot_values(leaves, "prefix"), "inner")
-    return connected_components(linked.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-
-
-def compare(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each set, and the smallest set it is connected with, over the pairs of ``left`` and ``right``."""
+    members = F.bit_xor(F.xxhash64("doc_id"))
+    shared = leaves.groupBy("prefix").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), members.alias("members"))
+    linked = join_salted(leaves, shared.where("n > 1").drop("n"), "prefix", "doc_id", hot_values(leaves, "prefix"), "inner")
+
+    chains = connected_components(linked.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    chains = chains.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    texts = texts.select("doc_id", "digest", "shingles")
+    chains = in_blocks(stored(texts.join(chains, "doc_id"), "candidates"))
+    columns = ["doc_id", "digest", "group", "blocks", "groups"]
+    whole = chains.where(F.col("blocks") <= MOST_BLOCKS).withColumn("groups", F.array("group")).select(columns)
+    long = chains.where(F.col("blocks") > MOST_BLOCKS).select("doc_id", "digest", "shingles")
+    if long.isEmpty():
+        return whole
+    by_prefix = linked.select("doc_id", F.col("members").alias("group")).distinct()
+    lists = by_prefix.groupBy("doc_id").agg(F.collect_list("group").alias("groups"))
+    parts = stored(long.join(lists, "doc_id").withColumn("group", F.explode("groups")), "prefix-candidates")
+    return whole.unionAll(in_blocks(parts).select(columns))
+
+
+def compare(
+    sets: list[np.ndarray], groups: np.ndarray, left: np.ndarray, right: np.ndarray, group: int, similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each set, and the smallest set it is connected with, over the pairs of ``left`` and ``right``.
+
+    Row ``n`` of ``groups`` names the groups of set ``n``.  Two sets that
+    share several are linked in the first of them only.
+    """
     links, root = np.zeros(len(sets), np.int64), np.arange(len(sets))
 
     def find(n: int) -> int:
@@ -100,6 +139,9 @@ def compare(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similar
         if within:
             similar[: place + 1] = False
         found = right[similar]
+        theirs = groups[found]
+        first = np.where(np.isin(theirs, groups[n]), theirs, np.iinfo(np.int64).max).min(axis=1)
+        found = found[first == group]
         links[n] += len(found)
         links[found] += 1
         for other in found.tolist():
@@ -111,42 +153,41 @@ def compare(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similar
 def verified_links(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """For each text and block: its exact links there, and a text that it is connected with.
 
-    ``groups`` has ``doc_id``, ``digest``, ``shingles`` and ``component``.
-    A large group is cut into blocks, and each pair of blocks is one piece of
-    work, so no task holds a whole group.
+    ``groups`` comes from :func:`candidate_groups`.  A large group is cut into
+    blocks, and each pair of blocks is one piece of work, so no task holds a
+    whole group.
     """
-    size = groups.groupBy("component").agg(F.count("*").alias("n"), F.sum("shingles").alias("words"))
-    size = size.select(
-        "component", F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("words") / BLOCK_WORDS)).cast("int").alias("blocks")
-    )
-    groups = join_salted(groups, size, "component", "doc_id", hot_values(groups, "component"), "inner")
-    groups = groups.select("doc_id", "digest", "component", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+    groups = groups.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     texts = groups.join(docs.select("doc_id", "text"), "doc_id").withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     pieces = texts.select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "digest", "text"
+        "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "doc_id", "digest", "groups", "text",
     )
 
     def work(piece: pd.DataFrame) -> pd.DataFrame:
-        hashes, ids, blocks, sets = WordHashes(), [], [], []
-        for doc_id, digest, block, text in piece[["doc_id", "digest", "block", "text"]].sort_values("doc_id").itertuples(index=False):
+        hashes, ids, blocks, sets, groups = WordHashes(), [], [], [], []
+        width = piece["groups"].map(len).max()
+        rows = piece[["doc_id", "digest", "block", "groups", "text"]].sort_values("doc_id")
+        for doc_id, digest, block, own, text in rows.itertuples(index=False):
             shingles = np.unique(ngrams(hashes.of(text), SHINGLE_WORDS))
             # An id that stands for several texts belongs to the one with this digest.
             if (not ids or ids[-1] != doc_id) and blake2b(shingles.tobytes(), digest_size=16).digest() == digest:
                 ids.append(doc_id)
                 blocks.append(block)
                 sets.append(shingles)
+                groups.append(np.resize(own, width))  # a shorter list is repeated
         ids, blocks = np.array(ids, np.int64), np.array(blocks)
         low, high = piece["low"].iloc[0], piece["high"].iloc[0]
         left = np.flatnonzero(blocks == low)
         right = left if low == high else np.flatnonzero(blocks == high)
         if not len(left) or not len(right):
             return pd.DataFrame({"doc_id": ids[:0], "links": ids[:0], "connected": ids[:0]})
-        links, root = compare(sets, left, right, similarity)
+        links, root = compare(sets, np.array(groups), left, right, piece["group"].iloc[0], similarity)
         return pd.DataFrame({"doc_id": ids, "links": links, "connected": ids[root]})[links > 0]
 
-    return pieces.groupBy("component", "low", "high").applyInPandas(work, "doc_id long, links long, connected long")
+    return pieces.groupBy("group", "low", "high").applyInPandas(work, "doc_id long, links long, connected long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -167,8 +208,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     texts = stored(
         known.where("digest IS NOT NULL").groupBy("digest", "shingles", "signature").agg(F.min("doc_id").alias("doc_id")), "distinct-sketches"
     )
-    groups = candidate_groups(texts, prefix_length(similarity, recall)).withColumnRenamed("node", "doc_id")
-    groups = stored(texts.select("doc_id", "digest", "shingles").join(groups, "doc_id"), "candidates")
+    groups = candidate_groups(texts, prefix_length(similarity, recall))
     found = stored(verified_links(docs, groups, similarity), "verified-links")
 
     classes = connected_components(found.select(F.col("doc_id").alias("a"), F.col("connected").alias("b")))

@@ -73,6 +73,13 @@ def test_blocks_of_a_large_group_give_the_same_links(spark, rows, monkeypatch):
     assert {(r.doc_id, r.class_id, r.links) for r in near_duplicates.near_duplicates(documents(spark, rows)).collect()} == whole
 
 
+def test_long_chains_taken_apart_give_the_same_links(spark, rows, monkeypatch):
+    whole = {(r.doc_id, r.class_id, r.links) for r in near_duplicates.near_duplicates(documents(spark, rows)).collect()}
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 7)
+    monkeypatch.setattr(near_duplicates, "MOST_BLOCKS", 2)
+    assert {(r.doc_id, r.class_id, r.links) for r in near_duplicates.near_duplicates(documents(spark, rows)).collect()} == whole
+
+
 def test_components_of_chains_and_loops(spark):
     links = [(n, n + 1) for n in range(40)] + [(101, 100), (100, 101), (7, 7), (103, 100), (103, 102)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
