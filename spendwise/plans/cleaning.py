@@ -140,18 +140,22 @@ def near_miss_subcategories(spark: SparkSession, base: str) -> DataFrame:
 def order_line_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Lines left after each cleaning stage, and lines with notable properties.
 
-    Two aggregations, one over raw lines and one over de-duplicated lines,
-    each a single pass with conditional counts.
+    The lines are read once.  Repeats are counted while they are removed, and
+    lines of other sub-categories count as repeats of one empty line, so that
+    their values are not shuffled.
     """
-    raw = tables.read_order_lines(spark, base)
-    raw_counts = raw.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(F.coalesce(cleaning.in_subcategories(), F.lit(False))).alias("subcategory"),
+    modelled = F.coalesce(cleaning.in_subcategories(), F.lit(False))
+    distinct_lines = (
+        tables.read_order_lines(spark, base)
+        .select(modelled.alias("modelled"), *[F.when(modelled, F.col(c)).alias(c) for c in config.DEDUP_COLUMNS])
+        .groupBy("modelled", *config.DEDUP_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
-    distinct_lines = cleaning.deduplicate(cleaning.filter_subcategories(raw))
     gmv_ok = text.parse_decimal("gmv").isNotNull()
     ts = text.parse_timestamp("order_date")
     parsed = distinct_lines.select(
+        "modelled",
+        "copies",
         gmv_ok.alias("gmv_ok"),
         (gmv_ok & ts.isNotNull()).alias("date_ok"),
         (gmv_ok & ts.isNotNull() & cleaning.in_period(ts)).alias("kept"),
@@ -164,25 +168,24 @@ def order_line_quality_report(spark: SparkSession, base: str) -> DataFrame:
     with_spend = with_month.join(spend_months, ["Year", "Month"], "left")
     flagged = calendar.flag_special_days(with_spend, tables.read_special_days(spark, base), whole_day_flag=None)
     kept = F.col("kept")
-    clean_counts = flagged.agg(
-        F.count_if("gmv_ok").alias("gmv_valid"),
-        F.count(F.lit(1)).alias("distinct"),
-        F.count_if("date_ok").alias("date_valid"),
-        F.count_if(kept).alias("in_period"),
-        F.count_if(kept & (cal.is_payday("order_ts") == 1)).alias("payday"),
-        F.count_if(kept & (F.col("Special_day_holiday") == 1)).alias("special_day"),
-        F.count_if(kept & F.col("has_spend").isNull()).alias("null_spend"),
-        F.count_if(kept & F.col("vertical").isNull()).alias("null_vertical"),
-    )
-    stages = ["raw", "subcategory", "distinct", "gmv_valid", "date_valid", "in_period",
-              "payday", "special_day", "null_spend", "null_vertical"]
-
-    def long_form(df: DataFrame, names: list[str]) -> DataFrame:
-        entries = [F.struct(F.lit(stages.index(n) + 1).alias("stage_no"), F.lit(n).alias("stage"),
-                            F.col(n).cast("bigint").alias("row_count")) for n in names]
-        return df.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
-
-    return long_form(raw_counts, stages[:2]).unionByName(long_form(clean_counts, stages[2:]))
+    stages = {
+        "raw": F.coalesce(F.sum("copies"), F.lit(0)),
+        "subcategory": F.coalesce(F.sum(F.when(F.col("modelled"), F.col("copies"))), F.lit(0)),
+        "distinct": F.count_if("modelled"),
+        "gmv_valid": F.count_if("gmv_ok"),
+        "date_valid": F.count_if("date_ok"),
+        "in_period": F.count_if(kept),
+        "payday": F.count_if(kept & (cal.is_payday("order_ts") == 1)),
+        "special_day": F.count_if(kept & (F.col("Special_day_holiday") == 1)),
+        "null_spend": F.count_if(kept & F.col("has_spend").isNull()),
+        "null_vertical": F.count_if(kept & F.col("vertical").isNull()),
+    }
+    counts = flagged.agg(*[count.alias(stage) for stage, count in stages.items()])
+    entries = [
+        F.struct(F.lit(n).alias("stage_no"), F.lit(stage).alias("stage"), F.col(stage).cast("bigint").alias("row_count"))
+        for n, stage in enumerate(stages, 1)
+    ]
+    return counts.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
 
 
 def dedup_gmv_loss(spark: SparkSession, base: str) -> DataFrame:
