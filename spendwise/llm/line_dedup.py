@@ -11,16 +11,19 @@ RATIO = 0.3  # a line on more than this share of a site's pages is boilerplate
 LEAST_PAGES = 3  # on fewer pages it never is
 
 NO_TEXT = "(?is)<script\\b.*?</script\\s*>|<style\\b.*?</style\\s*>|<!--.*?-->"
+# The rest of a tag after its name.  A quoted value may hold any character; elsewhere a '<' shows that this is no tag.
+TAG_END = "[^<>=]*+(?:=\\s*+(?:\"[^\"]*+\"|'[^']*+')?+[^<>=]*+){0,200}+>"
 BLOCK_TAG = (
     "(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|"
-    "option|p|pre|section|table|td|th|title|tr|ul)\\b[^>]*>"
+    "option|p|pre|section|table|td|th|title|tr|ul)\\b" + TAG_END
 )
+OTHER_TAG = "<(?:/?[A-Za-z]|[!?])" + TAG_END  # a '<' before anything else is text, as in 'a < b'
 
 
 def text_lines(html: Column) -> Column:
     """The visible lines of a page: text between block tags, without markup or outer spaces."""
     text = F.regexp_replace(F.coalesce(html, F.lit("")), NO_TEXT, " ")
-    text = F.regexp_replace(F.regexp_replace(text, BLOCK_TAG, "\n"), "<[^>]*>", "")
+    text = F.regexp_replace(F.regexp_replace(text, BLOCK_TAG, "\n"), OTHER_TAG, "")
     return F.array_remove(F.split(F.regexp_replace(text, "^\\s+|\\s+$", ""), "\\s*\\n\\s*"), "")
 
 
