@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendwise.llm.shared import hot_values, join_salted, stored
 
 RATIO = 0.3  # a line on more than this share of a site's pages is boilerplate
-LEAST_PAGES = 3  # on fewer pages it never is
+LEAST_PAGES = 2  # on a single page it never is
 
 NO_TEXT = "(?is)<script\\b.*?</script\\s*>|<style\\b.*?</style\\s*>|<!--.*?-->"
 # The rest of a tag after its name.  A quoted value may hold any character; elsewhere a '<' shows that this is no tag.
