@@ -75,7 +75,10 @@ class TemplateIndex:
         self.known[(self.prints & np.uint64(0xFFFF)).astype(np.int64)] = True
 
     def scan(self, words: np.ndarray, coverage: float = COVERAGE) -> list[tuple[int, float, int, int]]:
-        """Template, coverage, first and last word of each occurrence; of overlapping ones the longest."""
+        """Template, coverage, first and last word of each occurrence.
+
+        Of overlapping ones the longest is kept, and of equally long ones the most complete.
+        """
         grams = ngrams(words, GRAM_WORDS)
         at = np.flatnonzero(self.known[(grams & np.uint64(0xFFFF)).view(np.int64)])
         at = at[np.isin(grams[at], self.prints)]
@@ -98,11 +101,11 @@ class TemplateIndex:
                     continue
                 matched, first, last = align(own, words, shift, band)
                 if matched >= coverage * len(own):
-                    found.append((matched, template, first, last))
+                    found.append((matched, matched / len(own), template, first, last))
         kept: list[tuple[int, float, int, int]] = []
-        for matched, template, first, last in sorted(found, reverse=True):
+        for _, share, template, first, last in sorted(found, reverse=True):
             if all(last < a or first > b for _, _, a, b in kept):
-                kept.append((template, matched / len(self.words[template]), first, last))
+                kept.append((template, share, first, last))
         return sorted(kept, key=lambda x: x[2])
 
 
@@ -110,7 +113,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     """Each licence text in each document: its SPDX name, the share of the template found, and its span.
 
     ``start`` and ``end`` count characters, the end exclusive.  Of templates
-    that overlap in a text the one with most words counts.  Documents
+    that overlap in a text the one with most words found counts, and of
+    equals the one found most completely.  Documents
     without a licence, null and empty ones are not in the result; repeated
     rows repeat in it.  Columns other than ids and texts are not looked at.
     """
