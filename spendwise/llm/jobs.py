@@ -83,7 +83,7 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document; their places are also given as a digest."""
     found = secrets_scan.find_secrets(read_table(spark, folder, "documents"))
     return found.select(
-        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans", "n_live", "n_copied"
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans", "n_live", "n_copied", "spread"
     )
 
 

@@ -1,13 +1,14 @@
 """Find credentials in texts and tell live-looking ones from examples that everybody copies.
 
 A candidate is a credential-like string.  Its hash is counted over the whole
-corpus: one that several owners have is an example or a default; one that
-only its owner has may be live.  Everything runs in Spark's own expressions,
+corpus: one that several owners or many repositories have is an example or a
+default; one that only its owner has, in few places, may be live.  Everything runs in Spark's own expressions,
 and only hashes of the credentials are ever written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from spendwise.llm.shared import hot_values, join_salted, stored
 
 COPIED_OWNERS = 3  # a value that this many owners have is widely copied
+COPIED_REPOSITORIES = 10  # so is one in this many repositories, even if they have a single owner
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,11 @@ def find_secrets(docs: DataFrame, repository_column: str = "doc_id", owner_colum
     Returns ``doc_id``; ``n_assign``, ``n_access``, ``n_hex``; ``base`` (these
     as ``kind:start:end``, comma-joined, by start and then in that order of
     kinds); ``spans`` (the same with live-looking service keys added);
-    ``n_live`` and ``n_copied`` (credentials that few owners have, and that
-    at least ``COPIED_OWNERS`` have).  Places count code points; the end is
-    exclusive.
+    ``n_live`` and ``n_copied`` (credentials that are not widely copied, and
+    those that at least ``COPIED_OWNERS`` owners or ``COPIED_REPOSITORIES``
+    repositories have); ``spread`` (for each of ``spans``, how many
+    ``repositories:owners`` have its value).  Places count code points; the
+    end is exclusive.
 
     Null texts are empty and have no credentials.  A missing repository or
     owner counts as none.  Repeated rows each give a row.  An empty table
@@ -103,10 +107,10 @@ def find_secrets(docs: DataFrame, repository_column: str = "doc_id", owner_colum
         F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners")
     )
     spans = join_salted(spans, spread, "value", "row", hot_values(spans, "value"))
-    live = F.col("owners") < COPIED_OWNERS
+    live = (F.col("owners") < COPIED_OWNERS) & (F.col("repositories") < COPIED_REPOSITORIES)
     spans = spans.withColumn("live", live).where((F.col("kind") < len(ALWAYS)) | F.col("live"))
 
-    in_order = F.array_sort(F.collect_list(F.struct("start", "kind", "end")))
+    in_order = F.array_sort(F.collect_list(F.struct("start", "kind", "end", "repositories", "owners")))
     by_row = spans.groupBy("row").agg(
         in_order.alias("found"),
         *[F.count_if(F.col("kind") == n).alias(f"n_{kind.name}") for n, kind in enumerate(ALWAYS)],
@@ -115,16 +119,18 @@ def find_secrets(docs: DataFrame, repository_column: str = "doc_id", owner_colum
     )
     names = F.array(*[F.lit(kind.name) for kind in kinds])
 
-    def joined(spans: Column) -> Column:
-        return F.coalesce(
-            F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ","), F.lit("")
-        )
+    def joined(spans: Column, parts: Callable[[Column], list[Column]]) -> Column:
+        return F.coalesce(F.array_join(F.transform(spans, lambda x: F.concat_ws(":", *parts(x))), ","), F.lit(""))
+
+    def place(x: Column) -> list[Column]:
+        return [F.get(names, x["kind"]), x["start"], x["end"]]
 
     counts = [f"n_{kind.name}" for kind in ALWAYS]
     return scanned.select("row", "doc_id").join(by_row, "row", "left").select(
         "doc_id",
         *[F.coalesce(n, F.lit(0)).alias(n) for n in counts],
-        joined(F.filter("found", lambda x: x["kind"] < len(ALWAYS))).alias("base"),
-        joined(F.col("found")).alias("spans"),
+        joined(F.filter("found", lambda x: x["kind"] < len(ALWAYS)), place).alias("base"),
+        joined(F.col("found"), place).alias("spans"),
         *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_live", "n_copied")],
+        joined(F.col("found"), lambda x: [x["repositories"], x["owners"]]).alias("spread"),
     )
