@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from spendwise.llm import (
     decontamination,
     exact_dedup,
+    fill_middle,
     language,
+    lexical_search,
     license_scan,
     line_dedup,
     mixing,
     near_duplicates,
     secrets_scan,
+    simhash,
     toxicity,
     warc,
 )
@@ -90,3 +93,24 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices in documents."""
     return license_scan.find_licenses(read_table(spark, folder, "documents"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def find_similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document, and the smallest document that similar ones lead to."""
+    found = simhash.similar_documents(read_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents, as digests of the example and of the text restored from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    text = fill_middle.restored(F.col("form"), F.col("output"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"),
+    )
