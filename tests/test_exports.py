@@ -7,12 +7,13 @@ text (quotes, commas, a line break, a no-break space).
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendwise.sources import tables
+from spendwise.sources import exports, tables
 
 HEADER = [
     "gmv", "order_payment_type", "product_analytic_sub_category", "fsn_id", "order_date", "order_id",
@@ -75,6 +76,26 @@ def test_large_file_is_split_where_texts_hold_no_line_breaks(spark, tables_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+@pytest.mark.parametrize("block", ["700", "20k", "100m"])
+def test_large_file_with_line_breaks_in_texts(spark, tables_dir, block):
+    """Made-up lines full of quotes and line breaks; some texts are longer than a block."""
+    pick = random.Random(7)
+    parts = ["x", '"', "\n", "\r\n", ",", "é", " "]
+    texts = ["".join(pick.choices(parts, k=pick.choice([0, 3, 12, 12, 900]))) for _ in range(400)]
+    with open(f"{tables_dir}/lines.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("text,n\r\n" + "".join('"{}",{}\r\n'.format(t.replace('"', '""'), i) for i, t in enumerate(texts)))
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("text", T.StringType())])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        found = exports.read_csv_exports(spark, f"{tables_dir}/lines.csv", schema, {})
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.n, r.text) for r in rows) == list(enumerate(texts))
+    assert (len({r.task for r in rows}) > 3) == (block != "100m")
+
+
 def test_missing_column_fails(spark, tables_dir):
     header = [h for h in HEADER if h != "sla"]
     _write(f"{tables_dir}/csv", header, [])
