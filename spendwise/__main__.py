@@ -11,8 +11,9 @@ On a cluster, ship the package with ``--py-files`` and submit this file:
 ``spark-submit --py-files spendwise.zip spendwise/__main__.py train --input ...``.
 
 Order lines are read from ``order_lines.parquet`` in the input folder, or from
-CSV exports in ``order_lines.csv`` there.  ``clean`` takes another period with
-``--after`` and ``--until``, given as ``2016-06-30`` or ``2016-06-30T12:00:00``.
+CSV exports in ``order_lines.csv`` there.  ``clean``, ``train`` and ``score`` take
+another period of orders with ``--after`` and ``--until``, given as ``2016-06-30``
+or ``2016-06-30T12:00:00``.
 
 Batch outputs are appended as Parquet; streams keep their checkpoints
 below the output folder and process what has arrived, then stop.
@@ -33,6 +34,12 @@ from spendwise.streaming import order_lines, requests
 from spendwise.streaming.common import StreamOptions
 
 
+def _add_period(parser: argparse.ArgumentParser) -> None:
+    moment = dt.datetime.fromisoformat
+    parser.add_argument("--after", type=moment, default=config.PERIOD_AFTER, help="use orders after this time")
+    parser.add_argument("--until", type=moment, default=config.PERIOD_UNTIL, help="and not after this one")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spendwise", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -40,12 +47,11 @@ def _parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name)
         p.add_argument("--input", required=True, help="folder with the input tables")
         p.add_argument("--output", required=True, help="Parquet table to append to")
-        if name == "clean":
-            moment = dt.datetime.fromisoformat
-            p.add_argument("--after", type=moment, default=config.PERIOD_AFTER, help="keep orders after this time")
-            p.add_argument("--until", type=moment, default=config.PERIOD_UNTIL, help="and not after this one")
+        if name in ("clean", "score"):
+            _add_period(p)
     p = sub.add_parser("train")
     p.add_argument("--input", required=True)
+    _add_period(p)
     p.add_argument("--retrain", action="store_true", help="fit again even if a model is registered")
     p = sub.add_parser("stream-clean")
     p.add_argument("--source", required=True, help="folder (or glob) where order-line exports land")
@@ -67,10 +73,12 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> None:
     elif args.command == "allocate":
         allocation.allocate_spend(spark, args.input).write.mode("append").parquet(args.output)
     elif args.command == "train":
-        model.ensure_model(spark, args.input, retrain=args.retrain)
-        model.train_gmv_model(spark, args.input).show(truncate=False)
+        period = config.Period(args.after, args.until)
+        model.ensure_model(spark, args.input, retrain=args.retrain, period=period)
+        model.train_gmv_model(spark, args.input, period=period).show(truncate=False)
     elif args.command == "score":
-        model.score_requests_batch(spark, args.input, output=args.output)
+        period = config.Period(args.after, args.until)
+        model.score_requests_batch(spark, args.input, output=args.output, period=period)
     elif args.command == "stream-clean":
         options = StreamOptions(max_files_per_trigger=args.max_files)
         for q in order_lines.clean_order_lines_stream(

@@ -9,6 +9,7 @@ operators; these are the defaults.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 # The three product sub-categories the GMV model covers, matched exactly.
 MODELLED_SUBCATEGORIES: tuple[str, ...] = ("CameraAccessory", "HomeAudio", "GamingAccessory")
@@ -49,6 +50,32 @@ PERIOD_UNTIL = dt.datetime(2016, 6, 30, 0, 0, 0)
 YEAR_FIRST_DAY = dt.date(2015, 7, 1)
 YEAR_LAST_DAY = dt.date(2016, 6, 30)
 
+
+@dataclass(frozen=True)
+class Period:
+    """The orders that a job looks at: those after one time and not after another.
+
+    Requests are judged by date, from the day after ``after`` to the day of
+    ``until``.
+    """
+
+    after: dt.datetime = PERIOD_AFTER
+    until: dt.datetime = PERIOD_UNTIL
+
+    @property
+    def first_day(self) -> dt.date:
+        return self.after.date() + dt.timedelta(days=1)
+
+    @property
+    def last_day(self) -> dt.date:
+        return self.until.date()
+
+    def key(self) -> str:
+        return f"{self.after:%Y%m%dT%H%M%S}-{self.until:%Y%m%dT%H%M%S}"
+
+
+TRAINING_YEAR = Period()
+
 # Days of the month that count as paydays.
 PAYDAYS: tuple[int, ...] = (1, 15)
 

@@ -29,10 +29,13 @@ def _at_least(c: str, lower: float) -> Column:
     return (F.col(c) >= F.lit(lower)) & ~F.isnan(c)
 
 
-def request_violations() -> Column:
-    """Names of the scoring-form rules a request breaks, in rule order."""
+def request_violations(period: config.Period = config.TRAINING_YEAR) -> Column:
+    """Names of the scoring-form rules a request breaks, in rule order.
+
+    The order date must lie in ``period``.
+    """
     rules = [
-        _rule("order_date", F.col("order_date").between(F.lit(config.YEAR_FIRST_DAY), F.lit(config.YEAR_LAST_DAY))),
+        _rule("order_date", F.col("order_date").between(F.lit(period.first_day), F.lit(period.last_day))),
         _rule("Month", F.col("Month").between(1, 12)),
         _rule("sla", F.col("sla") >= 1),
         _rule("product_mrp", _at_least("product_mrp", 0.0)),
@@ -45,9 +48,9 @@ def request_violations() -> Column:
     return F.array_compact(F.array(*rules))
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, period: config.Period = config.TRAINING_YEAR) -> DataFrame:
     """Add ``violations`` and ``is_valid`` to every request."""
-    return requests.withColumn("violations", request_violations()).withColumn(
+    return requests.withColumn("violations", request_violations(period)).withColumn(
         "is_valid", F.size("violations") == 0
     )
 

@@ -20,7 +20,9 @@ def clean_lines(spark: SparkSession, base: str, whole_days: bool = False) -> Dat
     return cleaning.clean_order_lines(tables.read_order_lines(spark, base), whole_days=whole_days)
 
 
-def stored_clean_lines(spark: SparkSession, base: str, whole_days: bool = False) -> DataFrame:
+def stored_clean_lines(
+    spark: SparkSession, base: str, whole_days: bool = False, period: config.Period = config.TRAINING_YEAR
+) -> DataFrame:
     """Cleaned order lines of ``base``, written once to the shared folder and then reused.
 
     Jobs that read the cleaned lines several times use this: the
@@ -28,11 +30,13 @@ def stored_clean_lines(spark: SparkSession, base: str, whole_days: bool = False)
     later reads prune columns, and the lineage is cut, so a lost executor
     does not force the cleaning to run again.
     """
-    key = f"{order_lines_key(spark, base)}-{'whole_days' if whole_days else 'period'}"
-    raw = tables.read_order_lines(spark, base)
-    return stored_table(
-        spark, "clean_order_lines", key, lambda: cleaning.clean_order_lines(raw, whole_days=whole_days, row_key=True)
-    )
+    key = f"{order_lines_key(spark, base)}-{'whole_days' if whole_days else period.key()}"
+
+    def build() -> DataFrame:
+        raw = tables.read_order_lines(spark, base)
+        return cleaning.clean_order_lines(raw, whole_days=whole_days, after=period.after, until=period.until, row_key=True)
+
+    return stored_table(spark, "clean_order_lines", key, build)
 
 
 def order_lines_key(spark: SparkSession, base: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendwise import config
 from spendwise.functions import calendar as cal
-from spendwise.operators import allocation, encoding, features, model
+from spendwise.operators import allocation, encoding, features, model, validation
 from spendwise.operators.cleaning import ROW_KEY
 from spendwise.operators.model import ForestParams
 from spendwise.plans.cleaning import clean_lines, stored_clean_lines, stored_vertical_frequency
@@ -95,7 +95,9 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     return split_rows(prepare_training_features(spark, base, keep=(ROW_KEY,))).drop(ROW_KEY)
 
 
-def model_key(spark: SparkSession, base: str, params: ForestParams = DEFAULT_PARAMS) -> str:
+def model_key(
+    spark: SparkSession, base: str, params: ForestParams = DEFAULT_PARAMS, period: config.Period = config.TRAINING_YEAR
+) -> str:
     """Registry key of the model trained on the current files of ``base`` with ``params``.
 
     The key changes when an input file or the package's code changes, so a
@@ -104,16 +106,22 @@ def model_key(spark: SparkSession, base: str, params: ForestParams = DEFAULT_PAR
     digest = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
     lookups = [tables.table_path(base, name) for name in ("monthly_spend", "special_days")]
     files = file_fingerprint(spark, [tables.order_lines_path(spark, base), *lookups])
-    return f"{digest}-{files}-{code_fingerprint()}-{params.key()}"
+    return f"{digest}-{files}-{code_fingerprint()}-{params.key()}-{period.key()}"
 
 
 def registry_path(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/gmv_model/registry"
 
 
-def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParams = DEFAULT_PARAMS) -> GmvModel:
-    """Fit encodings and forest on ``base`` and write every artifact to ``path``."""
-    clean = stored_clean_lines(spark, base)
+def fit_gmv_model(
+    spark: SparkSession,
+    base: str,
+    path: str,
+    params: ForestParams = DEFAULT_PARAMS,
+    period: config.Period = config.TRAINING_YEAR,
+) -> GmvModel:
+    """Fit encodings and forest on the ``period`` of ``base`` and write every artifact to ``path``."""
+    clean = stored_clean_lines(spark, base, period=period)
     frequency, levels = fit_encodings(spark, clean, path)
     feats = features.training_features(
         clean,
@@ -160,18 +168,22 @@ def fit_gmv_model(spark: SparkSession, base: str, path: str, params: ForestParam
 
 
 def ensure_model(
-    spark: SparkSession, base: str, params: ForestParams = DEFAULT_PARAMS, retrain: bool = False
+    spark: SparkSession,
+    base: str,
+    params: ForestParams = DEFAULT_PARAMS,
+    retrain: bool = False,
+    period: config.Period = config.TRAINING_YEAR,
 ) -> GmvModel:
     """The model trained on ``base``: the latest registered fit, or a new one.
 
     Every fit writes to a new folder and is registered only once all its
     artifacts are written, so an interrupted fit is never picked up.
     """
-    key = model_key(spark, base, params)
+    key = model_key(spark, base, params, period)
     path = None if retrain else latest_registered(spark, registry_path(spark), key)
     if path is None:
         path = new_run_folder(spark, f"gmv_model/{key}")
-        fit_gmv_model(spark, base, path, params)
+        fit_gmv_model(spark, base, path, params, period)
         register(spark, registry_path(spark), key, path)
     return artifacts.load_model(spark, path)
 
@@ -179,12 +191,38 @@ def ensure_model(
 SUMMARY_COLUMNS = ("lines_total", "lines_used", "train_rows", "held_out_rows", "rmse_held_out", "rmse_baseline")
 
 
-def train_gmv_model(spark: SparkSession, base: str, params: ForestParams = DEFAULT_PARAMS) -> DataFrame:
+def train_gmv_model(
+    spark: SparkSession, base: str, params: ForestParams = DEFAULT_PARAMS, period: config.Period = config.TRAINING_YEAR
+) -> DataFrame:
     """Fit (or reuse) the forest and report line counts and held-out error."""
-    gmv = ensure_model(spark, base, params)
+    gmv = ensure_model(spark, base, params, period=period)
     return artifacts.read_summary(spark, gmv.path).select(*SUMMARY_COLUMNS)
 
 
+def train_and_score_period(
+    spark: SparkSession,
+    base: str,
+    period: config.Period,
+    predictions: str | None = None,
+    quarantine: str | None = None,
+    params: ForestParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Train on the order lines of ``period``, then check that period's requests and score the valid ones.
+
+    Predictions are appended to ``predictions``, and invalid requests with
+    their violations to ``quarantine``.  Returns the training report with the
+    numbers of all and of valid requests.
+    """
+    gmv = ensure_model(spark, base, params, period=period)
+    checked = validation.validate_requests(tables.read_score_requests(spark, base), period)
+    valid = checked.where("is_valid").drop("violations", "is_valid")
+    artifacts.write_predictions(score_requests(gmv, valid), predictions or new_run_folder(spark, "predictions"))
+    invalid = checked.where(~F.col("is_valid")).drop("is_valid")
+    invalid.write.mode("append").parquet(quarantine or new_run_folder(spark, "request_quarantine"))
+    counts = checked.agg(F.count(F.lit(1)).alias("requests_total"), F.count_if("is_valid").alias("requests_valid"))
+    return artifacts.read_summary(spark, gmv.path).select(*SUMMARY_COLUMNS).crossJoin(F.broadcast(counts))
+
+
 def _held_out_predictions(spark: SparkSession, gmv: GmvModel) -> DataFrame:
     rows = artifacts.read_training_rows(spark, gmv.path).where(F.col("held_out")).drop("held_out")
     return model.predict(gmv.forest, rows)
@@ -271,10 +309,14 @@ def score_requests(gmv: GmvModel, requests: DataFrame) -> DataFrame:
 
 
 def score_requests_batch(
-    spark: SparkSession, base: str, output: str | None = None, params: ForestParams = DEFAULT_PARAMS
+    spark: SparkSession,
+    base: str,
+    output: str | None = None,
+    params: ForestParams = DEFAULT_PARAMS,
+    period: config.Period = config.TRAINING_YEAR,
 ) -> DataFrame:
     """Score all requests with the saved model, append them to ``output`` and return that table."""
-    gmv = ensure_model(spark, base, params)
+    gmv = ensure_model(spark, base, params, period=period)
     output = output or new_run_folder(spark, "predictions")
     artifacts.write_predictions(score_requests(gmv, tables.read_score_requests(spark, base)), output)
     return spark.read.parquet(output)

@@ -64,10 +64,14 @@ def broadcast_if_small(
     return F.broadcast(df) if size[0] <= max_rows and size[1] <= max_bytes else df
 
 
+# Code that stored order lines and models depend on.
+MODEL_CODE = ("config.py", "session.py", "functions", "operators", "plans", "sources")
+
+
 @functools.lru_cache(maxsize=1)
 def code_fingerprint() -> str:
-    """A hash of this package's source, so stored results never outlive the code that made them."""
-    sources = source_files(resources.files(__package__))
+    """A hash of the source of order-line jobs, so stored results never outlive the code that made them."""
+    sources = [s for s in source_files(resources.files(__package__)) if s[0].split("/")[0] in MODEL_CODE]
     if not sources:
         raise RuntimeError(f"the source of {__package__} cannot be read, so stored results cannot be told apart")
     digest = hashlib.sha1()
