@@ -10,6 +10,8 @@ modelled sub-categories.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -61,14 +63,22 @@ def allocate_spend(clean: DataFrame, spend: DataFrame) -> DataFrame:
     ``gmv_share`` is null when the month's GMV is 0, and a month without a
     spend row gets null spend; nulls propagate to the daily amount.
     """
-    monthly = with_year_month(clean).groupBy(*GROUP_KEYS).agg(exact_sum("gmv").alias("gmv"))
-    month = Window.partitionBy(*MONTH_KEYS)
+    return share_spend(with_year_month(clean).groupBy(*GROUP_KEYS).agg(exact_sum("gmv").alias("gmv")), spend)
+
+
+def share_spend(monthly: DataFrame, spend: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """:func:`allocate_spend` from GMV sums for each month and sub-category.
+
+    With columns named in ``per``, each of their values is allocated on its own.
+    """
+    month = Window.partitionBy(*per, *MONTH_KEYS)
     shares = monthly.withColumn("month_gmv", exact_sum("gmv", month)).withColumn(
         "gmv_share", F.try_divide(F.col("gmv"), F.col("month_gmv"))
     )
     joined = shares.join(spend_lookup(spend), list(MONTH_KEYS), "left")
     first_of_month = F.make_date("Year", "Month", F.lit(1))
     return joined.select(
+        *per,
         "Year",
         "Month",
         "product_analytic_sub_category",

@@ -42,6 +42,11 @@ def training_features(
     if whole_day_flags:
         lines = lines.withColumn("Special_day_holiday", F.col("_whole_day"))
     lines = encoding.apply_vertical_frequency(lines, frequency)
+    return feature_columns(lines, keep)
+
+
+def feature_columns(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in ``keep``, the ten features in model order and the label."""
     return lines.select(
         *keep,
         F.col("Month"),
