@@ -27,6 +27,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from spendwise import config
+from spendwise.operators import history
 from spendwise.operators.cleaning import clean_order_lines
 from spendwise.plans import allocation, model
 from spendwise.sources.tables import read_order_lines
@@ -49,6 +50,10 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--output", required=True, help="Parquet table to append to")
         if name in ("clean", "score"):
             _add_period(p)
+    p = sub.add_parser("add-export", help="clean an export and add the lines that the store lacks")
+    p.add_argument("--input", required=True, help="folder with the new order lines")
+    p.add_argument("--store", required=True, help="folder that keeps all cleaned lines")
+    _add_period(p)
     p = sub.add_parser("train")
     p.add_argument("--input", required=True)
     _add_period(p)
@@ -70,6 +75,9 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> None:
     if args.command == "clean":
         lines = read_order_lines(spark, args.input)
         clean_order_lines(lines, after=args.after, until=args.until).write.mode("append").parquet(args.output)
+    elif args.command == "add-export":
+        added = history.add_export(spark, args.store, read_order_lines(spark, args.input), args.after, args.until)
+        print(f"{added.count()} new lines")
     elif args.command == "allocate":
         allocation.allocate_spend(spark, args.input).write.mode("append").parquet(args.output)
     elif args.command == "train":

@@ -105,3 +105,6 @@ SUBCATEGORY_INDICATORS: tuple[str, ...] = ("GamingAccessory", "HomeAudio")
 # Seed for the held-out split and the forest.
 SEED = 42
 HELD_OUT_FRACTION = 0.2
+
+# Part of actual GMV values that a predicted range should hold.
+RANGE_SHARE = 0.8

@@ -137,11 +137,17 @@ def clean_order_lines(
         in_subcategories(subcategories) & text.parse_decimal("gmv").isNotNull() & ts.isNotNull() & period
     )
     distinct_raw = kept.select(*raw_columns).distinct()
-    keys = [ROW_KEY] if row_key else []
     if row_key:
         distinct_raw = distinct_raw.withColumn(ROW_KEY, F.xxhash64(*raw_columns))
-    cleaned = blank_text_to_null(distinct_raw)
-    return cleaned.select(
+    return typed_lines(distinct_raw, stay, [ROW_KEY] if row_key else [])
+
+
+def typed_lines(distinct_raw: DataFrame, stay: Sequence[str] = (), keys: Sequence[str] = ()) -> DataFrame:
+    """Cleaned lines from raw ones that passed every check: typed, with blank texts as null.
+
+    Columns in ``keys`` come first; ``stay`` names identifiers that stay.
+    """
+    return blank_text_to_null(distinct_raw).select(
         *keys,
         text.parse_timestamp("order_date").alias("order_ts"),
         *stay,

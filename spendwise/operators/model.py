@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.param import Param
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,16 +110,17 @@ def complete_features() -> Column:
     return cond
 
 
-def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, features: DataFrame, params: dict[Param, object] | None = None) -> DataFrame:
     """Add ``prediction``, the mean of the trees' predictions.
 
     A missing vertical frequency counts as 0; a row missing any other
-    feature gets a null prediction.
+    feature gets a null prediction.  ``params`` sets parameters of the
+    model's stages for this call.
     """
     from spendwise.operators.encoding import ENCODED_VERTICAL
 
     filled = features.withColumn(ENCODED_VERTICAL, F.coalesce(F.col(ENCODED_VERTICAL), F.lit(0.0)))
-    scored = model.transform(filled)
+    scored = model.transform(filled, params or {})
     return scored.withColumn("prediction", F.when(complete_features(), F.col("prediction"))).drop("features")
 
 

@@ -76,6 +76,11 @@ def read_training_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/training_rows")
 
 
+def read_forest_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes of all trees of a saved forest; the last stage of its pipeline holds them."""
+    return spark.read.parquet(f"{path}/forest/stages/*_RandomForestRegressor_*/data")
+
+
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """Append predictions to a Parquet table."""
     predictions.write.mode("append").parquet(path)

@@ -10,10 +10,10 @@ import os
 
 import pytest
 
-from spendwise.plans import allocation, cleaning, model, requests
+from spendwise.plans import allocation, cleaning, customers, model, requests
 from tests import compare
 
-MODULES = (cleaning, allocation, requests, model)
+MODULES = (cleaning, allocation, requests, model, customers)
 
 
 def _pairs():
