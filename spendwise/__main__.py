@@ -31,7 +31,7 @@ from spendwise.operators import history
 from spendwise.operators.cleaning import clean_order_lines
 from spendwise.plans import allocation, model
 from spendwise.sources.tables import read_order_lines
-from spendwise.streaming import order_lines, requests
+from spendwise.streaming import exports, order_lines, requests
 from spendwise.streaming.common import StreamOptions
 
 
@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("stream-clean")
     p.add_argument("--source", required=True, help="folder (or glob) where order-line exports land")
     p.add_argument("--output", required=True)
+    p.add_argument("--csv", action="store_true", help="exports are CSV files; cleaned lines go to a line store")
     p.add_argument("--max-files", type=int, default=None)
     p = sub.add_parser("stream-score")
     p.add_argument("--input", required=True, help="folder with the tables the model is trained on")
@@ -89,6 +90,11 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> None:
         model.score_requests_batch(spark, args.input, output=args.output, period=period)
     elif args.command == "stream-clean":
         options = StreamOptions(max_files_per_trigger=args.max_files)
+        if args.csv:
+            exports.clean_csv_exports_stream(
+                spark, args.source, f"{args.output}/store", f"{args.output}/quarantine", f"{args.output}/checkpoint", options
+            ).awaitTermination()
+            return
         for q in order_lines.clean_order_lines_stream(
             spark, args.source, f"{args.output}/clean", f"{args.output}/quarantine", f"{args.output}/checkpoint", options
         ):

@@ -14,6 +14,8 @@ start in its own block.
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Iterator, Mapping
 from urllib.parse import unquote
 
@@ -38,7 +40,12 @@ def _options(multi_line: bool, mode: str) -> dict[str, str]:
     }
 
 
-def file_headers(spark: SparkSession, path: str) -> DataFrame:
+def literal(path: str) -> str:
+    """``path`` with characters escaped that would otherwise stand for other file names."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file`` and ``header`` (first line) of each file at ``path`` that has one.
 
     Each file is opened by a task of its own that stops after the first
@@ -61,6 +68,12 @@ def file_headers(spark: SparkSession, path: str) -> DataFrame:
     return lines.mapInArrow(first, "file string, header string")
 
 
+def column_names(header: str) -> list[str]:
+    """The columns of a header line; those without a name of their own are numbered."""
+    names = next(csv.reader([header.lstrip("\ufeff")]))
+    return [name if name and name not in names[:i] else f"_c{i}" for i, name in enumerate(names)]
+
+
 def quoted_records(spark: SparkSession, files: list[str]) -> DataFrame:
     """``record``: the text of each CSV record of ``files``, headers included, which may hold line breaks.
 
@@ -137,13 +150,13 @@ def parsed(records: DataFrame, schema: T.StructType, mode: str) -> DataFrame:
 
 def read_csv_exports(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: T.StructType,
     aliases: Mapping[str, str],
     mode: str = "FAILFAST",
     multi_line: bool = True,
 ) -> DataFrame:
-    """All CSV exports at ``path``, in the declared ``schema``.
+    """All CSV exports at ``path``, or in a list of files, in the declared ``schema``.
 
     ``aliases`` names other headings that declared columns may have.  Extra
     columns are ignored; a file that lacks a required one raises
@@ -153,14 +166,15 @@ def read_csv_exports(
     Texts may hold line breaks, so files are read once more to count quotes.
     ``multi_line=False`` saves that where no text holds one.
     """
+    path = path if isinstance(path, str) else [literal(file) for file in path]
     headers = file_headers(spark, path).groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files"))
     groups = headers.orderBy("header").collect()
     if not groups:
         raise ValueError(f"no CSV export at {path}")
     result = None
     for line, files in groups:
-        files = [unquote(file) for file in files]
-        header = spark.read.options(**_options(multi_line, mode)).csv(files[0]).columns
+        files = [literal(unquote(file)) for file in files]
+        header = column_names(line)
         stored = {f.name: f.name if f.name in header else aliases.get(f.name, f.name) for f in schema}
         missing = [name for name, heading in stored.items() if heading not in header]
         if missing:
@@ -171,9 +185,7 @@ def read_csv_exports(
             records = quoted_records(spark, files).where((F.col("record") != line) & (F.trim("record") != ""))
             part = parsed(records, in_order, mode)
         else:
-            # Spark also compares each file's header with this schema.
-            options = _options(multi_line, mode) | {"enforceSchema": "false"}
-            part = spark.read.schema(in_order).options(**options).csv(files)
+            part = spark.read.schema(in_order).options(**_options(multi_line, mode)).csv(files)
         part = part.select(*[F.col(f"`{heading}`").alias(name) for name, heading in stored.items()])
         result = result.unionAll(part) if result else part
     return result

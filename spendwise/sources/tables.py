@@ -133,7 +133,7 @@ def order_lines_path(spark: SparkSession, base: str) -> str:
 
 
 def read_order_lines_csv(
-    spark: SparkSession, path: str, mode: str = "FAILFAST", multi_line: bool = True
+    spark: SparkSession, path: str | list[str], mode: str = "FAILFAST", multi_line: bool = True
 ) -> DataFrame:
     """Raw order lines from the CSV exports at ``path``, each file bound by its own header."""
     return rename_payment_column(read_csv_exports(spark, path, ORDER_LINES_SCHEMA, ALIASES, mode, multi_line))
