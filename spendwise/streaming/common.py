@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from spendwise.session import read_log
 from spendwise.sources.tables import rename_payment_column, stored_schema
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -111,6 +113,32 @@ def parquet_sink(df: DataFrame, path: str, checkpoint: str, options: StreamOptio
     return start(writer, options)
 
 
+PARTS = "number long, part string"
+
+
+def appended_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The complete ``part`` of the table at ``path`` that each micro-batch ``number`` wrote."""
+    return read_log(spark, f"{path}/parts", PARTS)
+
+
+def append_once(spark: SparkSession, path: str, number: int, rows: DataFrame) -> None:
+    """Append the ``rows`` of a micro-batch, unless an earlier run of the same batch has done so.
+
+    A part counts once it is named in the table of parts, so a run that
+    breaks off leaves nothing behind that counts.
+    """
+    if appended_parts(spark, path).where(F.col("number") == number).isEmpty():
+        part = f"part-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{path}/rows/part={part}")
+        spark.createDataFrame([(number, part)], PARTS).coalesce(1).write.mode("append").parquet(f"{path}/parts")
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of complete parts."""
+    complete = F.broadcast(appended_parts(spark, path).select("part"))
+    return spark.read.parquet(f"{path}/rows").join(complete, "part", "left_semi").drop("part")
+
+
 def versioned_sink(df: DataFrame, path: str, checkpoint: str, options: StreamOptions) -> StreamingQuery:
     """Append each micro-batch's updated aggregate rows, tagged with the batch id.
 

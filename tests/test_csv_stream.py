@@ -8,7 +8,7 @@ import pytest
 
 from spendwise.__main__ import run
 from spendwise.operators import history
-from spendwise.streaming import exports
+from spendwise.streaming import common
 
 COLUMNS = [
     "fsn_id", "order_date", "order_id", "order_item_id", "gmv", "units", "deliverybdays", "deliverycdays",
@@ -35,7 +35,7 @@ def test_exports_arrive(spark, tables_dir):
         run(spark, ["stream-clean", "--csv", "--source", source, "--output", out, "--max-files", "1"])
         lines = history.stored_lines(spark, f"{out}/store").collect()
         assert {r.product_analytic_vertical for r in lines} == {"two\nlines"}
-        rejected = exports.read_quarantine(spark, f"{out}/quarantine")
+        rejected = common.read_appended(spark, f"{out}/quarantine")
         return sorted(r.gmv for r in lines), sorted((r.gmv, r.reason) for r in rejected.collect())
 
     write_export(source, "a{1}[b]*.csv", [1, 2, "junk"])
@@ -52,8 +52,8 @@ def test_exports_arrive(spark, tables_dir):
 def test_a_repeated_batch_adds_nothing(spark, tables_dir):
     rejected = spark.createDataFrame([("x", "gmv")], "gmv string, reason string")
     for _ in range(2):
-        exports.add_to_quarantine(spark, tables_dir, 7, rejected)
-    exports.add_to_quarantine(spark, tables_dir, 8, rejected)
+        common.append_once(spark, tables_dir, 7, rejected)
+    common.append_once(spark, tables_dir, 8, rejected)
     # What a run leaves that breaks off before it names its part.
-    rejected.write.parquet(f"{tables_dir}/lines/part=broken")
-    assert exports.read_quarantine(spark, tables_dir).count() == 2
+    rejected.write.parquet(f"{tables_dir}/rows/part=broken")
+    assert common.read_appended(spark, tables_dir).count() == 2
