@@ -9,6 +9,9 @@ MLlib; the driver only ever sees one number for each domain.
 
 from __future__ import annotations
 
+import logging
+from itertools import count
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -19,8 +22,12 @@ from spendwise.llm.shared import labelled_texts, stored
 from spendwise.llm.terms import hashed, marks, telling_terms, words
 
 ROWS_PER_DOMAIN = 2000  # labelled texts of each domain that the classifier is fitted on
-STEPS = 25
+STEPS = 25  # after so many steps, rates are written down
+REGULARISATION = 0.001
 TOLERANCE = 1e-3  # of the token total
+LEAST_GAIN = 0.1  # part of the distance that so many steps must make good
+
+log = logging.getLogger(__name__)
 
 
 def with_terms(docs: DataFrame) -> DataFrame:
@@ -32,8 +39,12 @@ def with_terms(docs: DataFrame) -> DataFrame:
     return hashed(docs).drop("words", "terms")
 
 
-def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """``doc_id``, ``tokens`` and one column ``share_<n>`` for each domain: its posterior probability."""
+def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], frequency: dict[str, float]) -> DataFrame:
+    """``doc_id``, ``tokens`` and one column ``share_<n>`` for each domain: its posterior probability.
+
+    ``labelled`` may hold some domains more fully than others.  ``frequency``
+    says how many labelled texts each has in truth, and rows count accordingly.
+    """
     label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain"))
     rows = with_terms(labelled).select((label - 1).cast("double").alias("label"), "hashed").repartition(4).cache()
     try:
@@ -41,7 +52,9 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> D
         docs = with_terms(docs.select("doc_id", "text"))
         if len(counts) > 1:
             slicer = telling_terms(rows)
-            classifier = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30).fit(slicer.transform(rows))
+            weights = [F.lit(frequency[name] / counts[n]) if n in counts else F.lit(0.0) for n, name in enumerate(domains)]
+            weighted = slicer.transform(rows).withColumn("weight", F.get(F.array(*weights), F.col("label").cast("int")))
+            classifier = LogisticRegression(family="multinomial", regParam=REGULARISATION, maxIter=50, weightCol="weight").fit(weighted)
             docs = classifier.transform(slicer.transform(docs)).withColumn("shares", vector_to_array("probability"))
             # The classifier knows labels up to the highest that it has met.
             share = [F.get("shares", F.lit(n)) if n <= max(counts) else F.lit(0.0) for n in range(len(domains))]
@@ -73,7 +86,7 @@ def mixing_rates(
 
     Returns ``doc_id``, ``rate`` (0 or more; 1.5 means once, and once more
     for every other such document), ``tokens`` and ``domain`` (the likeliest).
-    Targets that no rates can reach are approached as closely as possible.
+    Targets that no rates can reach are approached, and a warning says how closely.
     Texts without words get the rate of their shares but change nothing.
     Without labelled rows all domains are equally likely.  Repeated rows
     count each time; an empty table gives no rows.
@@ -82,7 +95,8 @@ def mixing_rates(
     weights = np.array([targets[d] for d in domains], float)
     aim = epochs * weights / weights.sum()
     labels = labels.where(F.col("domain").isin(domains))
-    rows = domain_shares(docs, labelled_texts(texts, labels, "domain", rows_per_domain), domains)
+    frequency = {r["domain"]: float(r["count"]) for r in labels.groupBy("domain").count().collect()}
+    rows = domain_shares(docs, labelled_texts(texts, labels, "domain", rows_per_domain), domains, frequency)
     shares = [F.col(f"share_{n}") for n in range(len(domains))]
 
     total = rows.agg(F.sum("tokens")).first()[0] or 1.0
@@ -94,11 +108,20 @@ def mixing_rates(
     # Residuals are weighted by the inverse of these moments.  The gradient then has a Lipschitz constant of 1.
     inverse = np.linalg.pinv(moments, rcond=1e-6, hermitian=True)
 
-    rate = F.lit(float(epochs))
-    for _ in range(STEPS):
+    rate, before = F.lit(float(epochs)), np.inf
+    for step in count(1):
         drawn = np.array([x or 0.0 for x in rows.agg(*[F.sum(part * rate * s) for s in shares]).first()])
-        if np.abs(drawn - aim).max() < TOLERANCE:
+        missing = np.abs(drawn - aim).max()
+        if missing < TOLERANCE:
             break
+        if step % STEPS == 0:
+            if missing > (1 - LEAST_GAIN) * before:
+                reached = ", ".join(f"{d}: {x:.3f} of {a:.3f}" for d, x, a in zip(domains, drawn, aim, strict=True))
+                log.warning("no rates reach the target weights; closest are %s", reached)
+                break
+            before = missing
+            rows = stored(rows.withColumn("rate", rate), "domain-rates")
+            rate = F.col("rate")
         rate = F.greatest(F.lit(0.0), rate - dot(shares, inverse @ (drawn - aim)))
     likeliest = F.array_position(F.array(*shares), F.greatest(*shares)) if len(shares) > 1 else F.lit(1)
     return rows.select(

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -58,6 +60,8 @@ ARROW = pa.schema(
 FILE_BYTES = 256 << 20  # an archive file is closed once it is this large
 BATCH_BYTES = 8 << 20
 MANIFEST = "manifest-"
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+GZIP_START = b"\x1f\x8b"
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -151,12 +155,35 @@ def encode_record(record: dict) -> bytes:
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """A chunked HTTP body without its chunk sizes; one that isn't chunked stays as it is."""
+    parts, at = [], 0
+    while (size := CHUNK_SIZE.match(body, at)) is not None:
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    # A body that breaks off within its chunks keeps what has arrived.
+    return b"".join(parts) if parts else body
+
+
 def decode_payload(block: bytes) -> bytes:
-    """The body of an HTTP message, with its content encoding undone."""
+    """The body of an HTTP message without its transfer and content encoding.
+
+    Some archives keep these headers but store the body already decoded, or
+    keep them under another name, so the body itself decides.
+    """
     head, found, body = block.partition(b"\r\n\r\n")
     if not found or not head.startswith(b"HTTP/"):
         return block
-    return gzip.decompress(body) if b"content-encoding: gzip" in head.lower() else body
+    lines = [line.partition(b":") for line in head.lower().split(b"\r\n")[1:]]
+    headers = {name.strip(): value.strip() for name, _, value in lines}
+    if headers.get(b"transfer-encoding", b"").endswith(b"chunked"):
+        body = joined_chunks(body)
+    if headers.get(b"content-encoding") in (b"gzip", b"x-gzip") and body.startswith(GZIP_START):
+        body = zlib.decompressobj(wbits=31).decompress(body)
+    return body
 
 
 def read_headers(file) -> dict[str, str] | None:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
+import numpy as np
 from pyspark.sql import functions as F
 
 from spendwise.llm import jobs, language, mixing, toxicity
-from spendwise.llm.shared import read_table
+from spendwise.llm.shared import labelled_texts, read_table
 
 ODD = [(1, None), (2, ""), (3, "12 !!"), (4, "é"), (5, "the " * 100_000), (5, "the " * 100_000), (None, "und der")]
 
@@ -50,6 +53,41 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.mixing_rates(docs, docs, labels.limit(0), {"dogs": 1.0, "cats": 1.0}).count() == 202
 
 
+def test_rare_domain_keeps_its_share(spark):
+    """Made-up documents, of which 1.5% speak of snakes; the classifier sees up to 60 of each kind."""
+    pick = random.Random(2)
+    words = lambda own: " ".join(pick.choice(own if pick.random() < 0.15 else ["the", "of", "animal", "runs", "sleeps", "eats"]) for _ in range(30))
+    rows = [(n, words(["snake", "hiss"] if n % 67 == 0 else ["cat", "purr"] if n % 2 else ["dog", "bark"])) for n in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kind = F.when(F.col("doc_id") % 67 == 0, "snakes").when(F.col("doc_id") % 2 == 1, "cats").otherwise("dogs")
+    labels = docs.where("doc_id < 2000").select("doc_id", kind.alias("domain"))
+    domains = ["cats", "dogs", "snakes"]
+    frequency = {r["domain"]: float(r["count"]) for r in labels.groupBy("domain").count().collect()}
+    shares = mixing.domain_shares(docs, labelled_texts(docs, labels, "domain", 60), domains, frequency)
+    true = sum(n % 67 == 0 for n, _ in rows) / len(rows)
+    assert abs(shares.agg(F.avg("share_2")).first()[0] - true) < true / 5
+
+
+def test_rates_equal_a_direct_solution(spark):
+    """Few made-up documents: the rates are the point nearest to equal rates that reaches the targets."""
+    rows = [(n, ("dog bark " if n % 3 == 0 else "cat purr ") * 5) for n in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 3 == 0, "dogs").otherwise("cats").alias("domain"))
+    found = {r.doc_id: r.rate for r in mixing.mixing_rates(docs, docs, labels, {"dogs": 0.5, "cats": 0.5}).collect()}
+    frequency = {"cats": 40.0, "dogs": 20.0}
+    shares = mixing.domain_shares(docs, labelled_texts(docs, labels, "domain", 100), ["cats", "dogs"], frequency).orderBy("doc_id")
+    share = np.array([[r.share_0, r.share_1] for r in shares.collect()]) / len(rows)
+    want = 1 + np.linalg.pinv(share.T) @ (np.array([0.5, 0.5]) - share.sum(axis=0))
+    assert max(abs(found[n] - want[n]) for n in found) < 0.02 and min(want) > 0
+
+
+def test_pipeline_gives_back_whole_documents(spark, sf0001):
+    docs = read_table(spark, sf0001, "documents").limit(80).withColumn("tokens", F.lit("clashes"))
+    weighed = corpus_pipeline.weigh_domains(spark, docs, sf0001)
+    assert weighed.select("doc_id", "text", "lang", "source").exceptAll(docs.select("doc_id", "text", "lang", "source")).count() == 0
+    assert weighed.count() == 80 and weighed.where("rate >= 0 AND tokens >= 0").count() == 80
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     docs = read_table(spark, sf0001, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:
