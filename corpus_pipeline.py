@@ -34,8 +34,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def weigh_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each document the rate at which domains reach their target weights."""
-    return weigh_documents(spark, sf_dir, docs)
+    """The documents with their domain, tokens, and the rate at which domains reach their target weights.
+
+    Documents without an id get no rate.
+    """
+    rates = weigh_documents(spark, sf_dir, docs)
+    own = [c for c in docs.columns if c == "doc_id" or c not in rates.columns]
+    return docs.select(own).join(rates.dropDuplicates(["doc_id"]), "doc_id", "left")
 
 
 STAGES = [
