@@ -12,6 +12,7 @@ combination of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from spendwise import config
 
 EFFECTS = tuple(f"{name}_effect" for name in config.FEATURES)
 # Numbers held at once while rows are compared with leaves.
-CELLS = 1_000_000
+CELLS = 200_000
 
 
 def forest_leaves(nodes: DataFrame) -> DataFrame:
@@ -82,33 +83,51 @@ def effects_by_combination(value: np.ndarray, share: np.ndarray) -> np.ndarray:
     return total * value[:, None, None]
 
 
-def tree_tables(leaves: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
-    """Tables for :func:`row_effects`, one for all leaves of a tree with equally many features on their path."""
-    lower, upper, share = (np.stack(leaves[c]) for c in ("lower", "upper", "share"))
-    used = np.isfinite(lower) | np.isfinite(upper)
-    for width in np.unique(used.sum(axis=1)):
-        here = np.flatnonzero(used.sum(axis=1) == width)
-        if width:
+@dataclass
+class TreeEffects:
+    """Tables from which a tree's effects are read."""
+
+    effects: np.ndarray  # (leaf and combination, feature)
+    first: np.ndarray  # where each leaf starts in them
+    # For each feature on which the tree splits: its number, the limits between equally
+    # treated values, and what each range of them adds to every leaf's combination.
+    conditions: list[tuple[int, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, leaves: pd.DataFrame) -> TreeEffects:
+        lower, upper, share = (np.stack(leaves[c]) for c in ("lower", "upper", "share"))
+        used = np.isfinite(lower) | np.isfinite(upper)
+        widths = used.sum(axis=1)
+        first = np.cumsum(1 << widths) - (1 << widths)
+        effects = np.zeros((np.sum(1 << widths), used.shape[1]))
+        for width in set(widths) - {0}:
+            here = np.flatnonzero(widths == width)
             features = np.nonzero(used[here])[1].reshape(-1, width)
-            own = [np.take_along_axis(t[here], features, axis=1) for t in (lower, upper, share)]
-            yield features, own[0], own[1], effects_by_combination(leaves["value"].to_numpy()[here], own[2])
-
-
-def row_effects(rows: np.ndarray, tables: Iterator[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """The effect (row, feature) of every feature on the sum of the trees."""
-    total = np.zeros(rows.shape)
-    for features, lower, upper, effects in tables:
-        count, width = features.shape
-        # Adds up each leaf's effects by feature.
-        by_feature = np.eye(rows.shape[1])[features.ravel()]
-        step = max(1, CELLS // features.size)
+            places = first[here, None] + np.arange(1 << width)
+            own = effects_by_combination(leaves["value"].to_numpy()[here], np.take_along_axis(share[here], features, axis=1))
+            effects[places[:, :, None], features[:, None, :]] = own
+        bits = np.where(used, 1 << np.maximum(used.cumsum(axis=1) - 1, 0), 0)
+        conditions = []
+        for n in np.flatnonzero(used.any(axis=0)):
+            limits = np.unique([lower[:, n], upper[:, n]])
+            limits = limits[np.isfinite(limits)]
+            highest = np.append(limits, np.inf)[:, None]  # value of each range
+            conditions.append((n, limits, ((highest > lower[:, n]) & (highest <= upper[:, n])) * bits[:, n]))
+        return cls(effects, first, conditions)
+
+    def of_rows(self, rows: np.ndarray) -> np.ndarray:
+        """The effect (row, feature) of every feature on the tree's value."""
+        total = np.empty(rows.shape)
+        every_leaf = np.ones(len(self.first))
+        step = max(1, CELLS // (len(self.first) * rows.shape[1]))
         for start in range(0, len(rows), step):
-            values = rows[start : start + step][:, features]
-            met = (values > lower) & (values <= upper)
-            combination = met @ (1 << np.arange(width))
-            found = effects[np.arange(count), combination]
-            total[start : start + step] += found.reshape(len(values), -1) @ by_feature
-    return total
+            part = rows[start : start + step]
+            places = np.repeat(self.first[None], len(part), axis=0)
+            for n, limits, met in self.conditions:
+                places += met[np.searchsorted(limits, part[:, n])]
+            # Sums over leaves; a product with ones is faster than sum().
+            total[start : start + step] = every_leaf @ self.effects.take(places, axis=0)
+        return total
 
 
 def with_effects(scored: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -125,7 +144,7 @@ def with_effects(scored: DataFrame, leaves: DataFrame) -> DataFrame:
     def effects(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in columns:
             rows = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in batch])
-            total = sum(row_effects(rows, tree_tables(tree)) for tree in shared.value)
+            total = sum(TreeEffects.of(tree).of_rows(rows) for tree in shared.value)
             yield pd.DataFrame(total / len(shared.value), columns=list(EFFECTS))
 
     found = scored.withColumn("_effects", effects(*config.FEATURES))
