@@ -10,7 +10,6 @@ MLlib; the driver only ever sees one number for each domain.
 from __future__ import annotations
 
 import logging
-from itertools import count
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -22,10 +21,10 @@ from spendwise.llm.shared import labelled_texts, stored
 from spendwise.llm.terms import hashed, marks, telling_terms, words
 
 ROWS_PER_DOMAIN = 2000  # labelled texts of each domain that the classifier is fitted on
-STEPS = 25  # after so many steps, rates are written down
 REGULARISATION = 0.001
 TOLERANCE = 1e-3  # of the token total
-LEAST_GAIN = 0.1  # part of the distance that so many steps must make good
+LEAST_GAIN = 0.01  # part of the distance that a step must make good; else it is halved
+LEAST_STEP = 1 / 64
 
 log = logging.getLogger(__name__)
 
@@ -101,28 +100,35 @@ def mixing_rates(
 
     total = rows.agg(F.sum("tokens")).first()[0] or 1.0
     part = F.col("tokens") / F.lit(float(total))
-    products = [F.sum(part * a * b) for i, a in enumerate(shares) for b in shares[i:]]
-    moments = np.zeros((len(domains), len(domains)))
-    moments[np.triu_indices(len(domains))] = [x or 0.0 for x in rows.agg(*products).first()]
-    moments += np.triu(moments, 1).T
-    # Residuals are weighted by the inverse of these moments.  The gradient then has a Lipschitz constant of 1.
-    inverse = np.linalg.pinv(moments, rcond=1e-6, hermitian=True)
-
-    rate, before = F.lit(float(epochs)), np.inf
-    for step in count(1):
-        drawn = np.array([x or 0.0 for x in rows.agg(*[F.sum(part * rate * s) for s in shares]).first()])
+    upper = np.triu_indices(len(domains))
+
+    def rates(turn: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(float(epochs)) - dot(shares, turn))
+
+    # Gradient steps add up before the projection, so a rate is always one short expression.
+    turn, best, size, step = np.zeros(len(domains)), np.inf, 1.0, np.zeros(len(domains))
+    while size >= LEAST_STEP:
+        rate = rates(turn + size * step)
+        used = F.when(rate > 0, part).otherwise(0.0)
+        sums = [F.sum(part * rate * s) for s in shares] + [F.sum(used * shares[i] * shares[j]) for i, j in zip(*upper, strict=True)]
+        found = np.array([x or 0.0 for x in rows.agg(*sums).first()])
+        drawn = found[: len(domains)]
         missing = np.abs(drawn - aim).max()
+        if missing > (1 - LEAST_GAIN) * best:
+            size /= 2
+            continue
+        turn, best, size, reached = turn + size * step, missing, 1.0, drawn
         if missing < TOLERANCE:
             break
-        if step % STEPS == 0:
-            if missing > (1 - LEAST_GAIN) * before:
-                reached = ", ".join(f"{d}: {x:.3f} of {a:.3f}" for d, x, a in zip(domains, drawn, aim, strict=True))
-                log.warning("no rates reach the target weights; closest are %s", reached)
-                break
-            before = missing
-            rows = stored(rows.withColumn("rate", rate), "domain-rates")
-            rate = F.col("rate")
-        rate = F.greatest(F.lit(0.0), rate - dot(shares, inverse @ (drawn - aim)))
+        # Steps are scaled by the inverse of the moments of documents in use.  The gradient then has a Lipschitz constant of 1.
+        moments = np.zeros((len(domains), len(domains)))
+        moments[upper] = found[len(domains) :]
+        moments += np.triu(moments, 1).T
+        step = np.linalg.pinv(moments, rcond=1e-6, hermitian=True) @ (drawn - aim)
+    else:
+        closest = ", ".join(f"{d}: {x:.3f} of {a:.3f}" for d, x, a in zip(domains, reached, aim, strict=True))
+        log.warning("no rates reach the target weights; closest are %s", closest)
+    rate = rates(turn)
     likeliest = F.array_position(F.array(*shares), F.greatest(*shares)) if len(shares) > 1 else F.lit(1)
     return rows.select(
         "doc_id", rate.alias("rate"), F.col("tokens").cast("long").alias("tokens"),
