@@ -39,14 +39,14 @@ def with_order_history(lines: DataFrame) -> DataFrame:
     lines = lines.withColumns({
         "_at": seconds(F.col("order_ts")),
         "_day": F.to_date("order_ts"),
-        "_amount": F.col("gmv").try_cast("decimal(28,8)"),
+        "_exact": F.col("gmv").try_cast("decimal(28,8)"),
         # Lines without a customer have nothing in common.
-        "_nobody": F.when(F.col("cust_id").isNull(), F.col("order_item_id")),
+        "_nobody": F.when(F.col("cust_id").isNull(), F.col("order_item_id")).otherwise(0),
     })
 
     # Amounts are added as decimals, so that taking some away again leaves no
     # rounding error.  If some are too large for that, floating-point sums count.
-    amounts = {"amount": F.sum("_amount"), "large": F.count_if(F.col("_amount").isNull()), "gmv": F.sum("gmv")}
+    amounts = {"amount": F.sum("_exact"), "large": F.count_if(F.col("_exact").isNull()), "gmv": F.sum("gmv")}
 
     # The line's own order, which does not count: its earlier lines, if it has any.
     order = ["cust_id", "_nobody", "order_id"]
@@ -63,15 +63,13 @@ def with_order_history(lines: DataFrame) -> DataFrame:
         "most": F.max(F.struct("_at", "order_id")),
         "least": F.max(F.struct("_at", F.bitwise_not("order_id").alias("inverse"))),
     }
-    same_day = _earlier("cust_id", "_nobody", "_day")
-    lines = lines.withColumns({f"_{name}": total.over(same_day) for name, total in sums.items()})
-    days = lines.where(F.col("cust_id").isNotNull()).groupBy("cust_id", "_day")
-    days = days.agg(*[total.alias(name) for name, total in sums.items()])
+    day = ["cust_id", "_nobody", "_day"]
+    days = lines.where(F.col("cust_id").isNotNull()).groupBy(*day).agg(*[total.alias(name) for name, total in sums.items()])
     before = Window.partitionBy("cust_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("cust_id", "_day", *[
+    days = days.select(*day, *[
         (F.max(name) if name in ("most", "least") else F.sum(name)).over(before).alias(f"_{name}_before") for name in sums
     ])
-    lines = lines.join(days, ["cust_id", "_day"], "left")
+    lines = lines.withColumns({f"_{name}": total.over(_earlier(*day)) for name, total in sums.items()}).join(days, day, "left")
 
     both = lambda name: F.coalesce(F.col(f"_{name}"), F.lit(0)) + F.coalesce(F.col(f"_{name}_before"), F.lit(0))
     most, least = (F.greatest(f"_{name}", f"_{name}_before") for name in ("most", "least"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ def test_history_equals_a_loop_over_lines(spark):
         earlier = [x for x in rows if x[2] == r.cust_id and x[1] != r.order_id and x[3] < r.order_ts]
         last = max((x[3] for x in earlier), default=None)
         days = (r.order_ts - last).total_seconds() / 86400 if last else None
-        total = sum(x[4] for x in earlier)
-        assert got[::2] == (len({x[1] for x in earlier}), days) and abs(got[1] - total) <= 1e-9 * total
+        # Amounts add up exactly, without rounding errors.
+        assert got == (len({x[1] for x in earlier}), float(sum(Decimal(str(x[4])) for x in earlier)), days)
 
 
 def test_no_lines(spark):
