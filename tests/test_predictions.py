@@ -117,3 +117,24 @@ def test_held_out_lines_lie_in_their_ranges(spark, sf001, scratch):
     requests = spark.read.parquet(f"{scratch}/request-ranges")
     assert requests.count() == spark.read.parquet(f"{sf001}/score_requests.parquet").count()
     assert requests.where("(prediction IS NULL) != (low IS NULL) OR low > high").count() == 0
+
+
+def test_lines_with_equal_features_are_fitted_together(spark, rows):
+    same = rows.limit(1).drop("gmv").crossJoin(spark.range(20).select(F.col("id").cast("double").alias("gmv")))
+    found = model.lines_by_features(same, most=8).collect()
+    assert [(r.gmv, round(r.lines, 9)) for r in found] == [(9.5, round(20 / 3, 9))] * 3
+
+
+def test_leaf_size_counts_lines(spark, rows):
+    """Two combinations of features with 60 and 40 lines: only the first may have a leaf of 50 lines."""
+    first = rows.limit(1).drop("sla", "gmv")
+    lines = spark.range(100).select((F.col("id") < 60).cast("int").alias("sla"), (F.col("id") < 60).cast("double").alias("gmv"))
+    weighted = model.lines_by_features(first.crossJoin(lines), most=100)
+    assert weighted.count() == 2
+
+    def nodes(least):
+        pipeline = model.forest_pipeline(ForestParams(num_trees=1, min_instances_per_node=least), 100)
+        pipeline.getStages()[-1].setBootstrap(False)
+        return pipeline.fit(weighted).stages[-1].totalNumNodes
+
+    assert (nodes(40), nodes(50)) == (3, 1)
