@@ -130,3 +130,13 @@ def test_model_key_follows_input_files(spark, tables_dir):
     extra = spark.read.parquet(f"{folder}/order_lines.parquet")
     extra.write.mode("append").parquet(f"{folder}/order_lines.parquet")
     assert model.model_key(spark, folder) != first
+
+
+def test_response_curve_scores_equal_lines_once(spark, sf001, trained, monkeypatch):
+    scored, predict = [], model.model.predict
+    monkeypatch.setattr(model.model, "predict", lambda forest, rows: scored.append(rows.count()) or predict(forest, rows))
+    model.spend_response_curve(spark, sf001, SMALL)
+    rows = artifacts.read_training_rows(spark, trained.path)
+    different = rows.select(*config.FEATURES).distinct().count()
+    assert different < rows.count()
+    assert scored == [different * len(model.MULTIPLIERS)]
