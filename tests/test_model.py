@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendwise import config
+from spendwise.operators import model as forests
 from spendwise.operators.model import ForestParams
 from spendwise.plans import model
 from spendwise.sources import artifacts
@@ -140,3 +141,36 @@ def test_response_curve_scores_equal_lines_once(spark, sf001, trained, monkeypat
     different = rows.select(*config.FEATURES).distinct().count()
     assert different < rows.count()
     assert scored == [different * len(model.MULTIPLIERS)]
+
+
+def test_values_go_to_their_nearest_level(spark):
+    rows = spark.createDataFrame([(float(v),) for v in (0, 10, 15, 16, 29, 30, 31, 99)], "product_mrp double")
+    found = forests.at_levels(rows, {"product_mrp": [10.0, 20.0, 40.0]}).collect()
+    assert [r.product_mrp for r in found] == [10, 10, 10, 20, 20, 20, 40, 40]
+
+
+def test_fit_joins_lines_alike_in_all_levels_and_uses_few_partitions(spark, monkeypatch):
+    """20,000 made-up lines with as many prices, of which the forest tells 16 levels apart."""
+    constant = [F.lit(0).alias(c) for c in config.FEATURES if c != "product_mrp"]
+    price = F.col("id").cast("double")
+    lines = spark.range(20_000).select(price.alias("product_mrp"), *constant, (price * 2).alias(config.LABEL))
+    fitted, pipeline = [], forests.forest_pipeline
+
+    class Watched:
+        def __init__(self, *args):
+            self.stages = pipeline(*args)
+
+        def fit(self, rows):
+            fitted.append((rows.select("product_mrp").distinct().count(), rows.rdd.getNumPartitions()))
+            return self.stages.fit(rows)
+
+    monkeypatch.setattr(forests, "forest_pipeline", Watched)
+    forest = forests.fit_forest(lines, ForestParams(num_trees=5, max_depth=5, max_bins=16))
+    assert fitted == [(16, 2)]
+    errors = forests.predict(forest, lines).select(F.max(F.abs(F.col("prediction") - F.col(config.LABEL))))
+    # No line is further from its level than half a level's width, 625 prices.
+    assert errors.first()[0] < 2 * 20_000 / 16
+
+
+def test_partitions_to_fit_in_grow_with_rows_only():
+    assert [forests.fit_partitions(n) for n in (0, 4_000, 50_000, 1_000_000, 12_000_000)] == [1, 1, 10, 24, 48]
