@@ -6,6 +6,8 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +101,18 @@ def test_ranges_equal_quantiles_of_lines_in_the_same_leaves(rows, forest):
             assert up_to(limit * (1 - ranges.PRECISION)) - 0.04 <= part <= up_to(limit * (1 + ranges.PRECISION)) + 0.04
 
 
+def test_lines_of_one_size_are_counted_once_for_each_leaf():
+    """Two trees with two leaves each; the lines of size 5 lie in two batches."""
+    def batch(*lines):
+        return pa.RecordBatch.from_pydict(dict(zip(("leaves", "size", "value"), map(list, zip(*lines)))))
+
+    batches = [batch(([0.0, 1.0], 4, 40.0), ([0.0, 1.0], 5, 50.0), ([1.0, 1.0], 5, 50.1)), batch(([0.0, 1.0], 5, 50.2))]
+    found = [r for part in ranges.count_in_leaves(iter(batches), np.array([0, 2, 4])) for r in part.to_pylist()]
+    assert [tuple(r.values()) for r in found] == [
+        (0, 0, 4, 1, 40.0), (1, 1, 4, 1, 40.0), (0, 0, 5, 2, 50.0), (0, 1, 5, 1, 50.1), (1, 1, 5, 3, 50.0),
+    ]
+
+
 def test_rows_without_a_feature_have_no_range(rows, forest):
     table = ranges.leaf_quantiles(forest, rows)
     incomplete = rows.limit(2).withColumn("sla", F.lit(None).cast("int"))
