@@ -82,6 +82,26 @@ def test_effects_equal_the_mean_over_all_orders(spark, rows, forest, tables_dir)
         assert row.product_procurement_sla_effect == row.GamingAccessory_effect == 0
 
 
+def test_rows_that_leaves_treat_alike_are_explained_once(spark, rows, forest, tables_dir, monkeypatch):
+    """Rows with other prices between the same limits add no work, and get equal effects in any batch."""
+    forest.write().save(f"{tables_dir}/forest")
+    leaves = effects.forest_leaves(artifacts.read_forest_nodes(spark, tables_dir)).toPandas()
+    trees, limits = [tree for _, tree in leaves.groupby("tree")], effects.forest_limits(leaves)
+    price = config.FEATURES.index("product_mrp")
+    few = np.tile(np.array(rows.select(*config.FEATURES).first(), dtype=float), (len(limits[price]) + 1, 1))
+    few[:, price] = [*limits[price], limits[price][-1] + 1]
+    explained, of_combinations = [], effects.LeafEffects.of_combinations
+    monkeypatch.setattr(
+        effects.LeafEffects, "of_combinations", lambda table, numbers: explained.append(len(numbers)) or of_combinations(table, numbers)
+    )
+    once = effects.effects_of_rows(trees, limits, few)
+    expected, explained[:] = list(explained), []
+    many = np.repeat(few, 50, axis=0)
+    many[:, price] -= np.tile(np.linspace(0, 1e-6, 50), len(few))
+    assert np.array_equal(effects.effects_of_rows(trees, limits, many), np.repeat(once, 50, axis=0))
+    assert explained == expected
+
+
 def test_ranges_equal_quantiles_of_lines_in_the_same_leaves(rows, forest):
     lines = ranges.with_leaves(forest, rows).collect()
     table = ranges.leaf_quantiles(forest, rows.repartition(5))
