@@ -52,6 +52,18 @@ def test_recommended_split_is_the_best_one(spark, sf001, trained):
     assert october["recommended_predicted_gmv"] == pytest.approx(max(best, october["current_predicted_gmv"]))
 
 
+def test_spends_that_the_forest_treats_alike_are_scored_once(spark, sf001, trained, monkeypatch):
+    scored, predict = [], operators.predict
+    monkeypatch.setattr(operators, "predict", lambda forest, rows: scored.append(rows) or predict(forest, rows))
+    budget.recommend_spend_split(spark, sf001, SMALL)
+    limits = operators.split_limits(artifacts.read_forest_nodes(spark, trained.path), features.SPEND_FEATURE)
+    others = [c for c in config.FEATURES if c != features.SPEND_FEATURE]
+    spends = [r["spends"] for r in scored[0].groupBy("Year", *others).agg(F.collect_list(features.SPEND_FEATURE).alias("spends")).collect()]
+    assert limits == sorted(set(limits)) and max(map(len, spends)) > 1
+    for found in spends:
+        assert len(set(np.searchsorted(limits, found))) == len(found)
+
+
 def test_forecast_beats_the_mean_week(spark, sf001):
     rows = budget.forecast_weekly_gmv(spark, sf001).toPandas()
     assert len(rows) == 36 and (rows["forecast_gmv"] >= 0).all()
